@@ -155,10 +155,14 @@ def months_column(bounds: list[tuple[dt.date, dt.date]]) -> F.Column:
     return F.array(*[F.struct(F.lit(a).alias("month"), F.lit(b).alias("as_of")) for a, b in bounds])
 
 
-def station_calendar(values: DataFrame, state: DataFrame, bounds, active_days: int = ACTIVE_DAYS) -> DataFrame:
+def station_calendar(
+    values: DataFrame, state: DataFrame, bounds, active_days: int = ACTIVE_DAYS, reported: DataFrame | None = None
+) -> DataFrame:
     """Every station active at each month's run date, or reporting in the month, on every day.
 
-    ``values`` is ``(skn, obs_date, rf_mm)``. Returns ``month, as_of, skn, obs_date, rf_mm, observed``.
+    ``values`` is ``(skn, obs_date, rf_mm)``, the value each row carries;
+    ``reported`` (default ``values``) decides which stations reported in the
+    month. Returns ``month, as_of, skn, obs_date, rf_mm, observed``.
     """
     months = months_column(bounds)
     active = (
@@ -169,7 +173,8 @@ def station_calendar(values: DataFrame, state: DataFrame, bounds, active_days: i
     as_of_by_month = F.map_from_entries(F.transform(months, lambda m: F.struct(m["month"], m["as_of"])))
     month = F.trunc("obs_date", "month")
     reporting = (
-        values.where(F.col("rf_mm").isNotNull())
+        (values if reported is None else reported)
+        .where(F.col("rf_mm").isNotNull())
         .select("skn", month.alias("month"))
         .withColumn("as_of", F.element_at(as_of_by_month, F.col("month")))
         .where(F.col("as_of").isNotNull())

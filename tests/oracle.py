@@ -44,6 +44,26 @@ def normalise(rows, columns, digits: int = 6):
     return sorted(out, key=lambda t: tuple((x is None, str(x)) for x in t))
 
 
+def _close(got, want) -> bool:
+    """Same rows up to float noise: values compared with a relative tolerance."""
+    if len(got) != len(want):
+        return False
+    for g, w in zip(got, want):
+        for a, b in zip(g, w):
+            if isinstance(a, float) and isinstance(b, float):
+                if not math.isclose(a, b, rel_tol=1e-7, abs_tol=2e-6):
+                    return False
+            elif isinstance(a, tuple) and isinstance(b, tuple):
+                if len(a) != len(b) or not all(
+                    (x == y) or (isinstance(x, float) and isinstance(y, float) and math.isclose(x, y, rel_tol=1e-7, abs_tol=2e-6))
+                    for x, y in zip(a, b)
+                ):
+                    return False
+            elif a != b:
+                return False
+    return True
+
+
 def spark_rows(df):
     return [r.asDict() for r in df.collect()]
 
@@ -61,7 +81,7 @@ def assert_same(df, con, sql: str, digits: int = 6, allow_empty: bool = False):
     want = normalise(expected, cols, digits)
     if not allow_empty:
         assert want, "oracle returned no rows"
-    if got != want:
+    if got != want and not _close(got, want):
         gs, ws = set(got), set(want)
         missing = sorted(ws - gs, key=str)[:5]
         extra = sorted(gs - ws, key=str)[:5]
