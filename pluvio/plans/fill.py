@@ -14,6 +14,7 @@ from pluvio.operators import monthly as M
 from pluvio.operators import network as N
 from pluvio.operators import spatial as S
 from pluvio.plans.network import Network
+from pluvio.session import cut_lineage
 
 DEFAULT_MONTHS = ("2024-01", "2024-02")
 FILL_MONTH = "2024-02"
@@ -27,6 +28,7 @@ class Monthly(Network):
         super().__init__(spark, base)
         self.bounds = N.month_bounds(list(months), as_of)
         self.dry_below = dry_below
+        self._filled = None
 
     def raw_calendar(self) -> DataFrame:
         """Calendar rows carrying the merged (uncapped) value."""
@@ -37,7 +39,12 @@ class Monthly(Network):
         return N.station_calendar(self.capped, self.state, self.bounds, reported=self.merged)
 
     def filled(self) -> DataFrame:
-        return G.fill_gaps(self.calendar(), self.t["gap_donors"], self.capped, dry_below=self.dry_below)
+        """The filled month table, stored once per job."""
+        if self._filled is None:
+            self._filled = cut_lineage(
+                G.fill_gaps(self.calendar(), self.t["gap_donors"], self.capped, dry_below=self.dry_below)
+            )
+        return self._filled
 
     def totals(self) -> DataFrame:
         return M.monthly_totals(self.filled())

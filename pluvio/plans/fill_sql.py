@@ -60,8 +60,9 @@ FEB = [("2024-02-01", "2024-02-29")]
 JAN_FEB = [("2024-01-01", "2024-01-31"), ("2024-02-01", "2024-02-29")]
 
 
-def fill_sql(body: str, months=JAN_FEB) -> str:
-    return merge_sql(body, months_sql(months), FILL_CTES)
+def fill_sql(body: str, months=JAN_FEB, extra: str | None = None) -> str:
+    parts = [months_sql(months), FILL_CTES] + ([extra] if extra else [])
+    return merge_sql(body, *parts)
 
 
 GAP_FILL_DAILY_SQL = fill_sql("SELECT skn, obs_date, rf_mm, filled, n_donors FROM filled", FEB)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pluvio.functions.columns import data_version
 from pluvio.operators import network as N
 from pluvio.plans import feeds
+from pluvio.session import cut_lineage
 from pluvio.sources.tables import Tables
 
 
@@ -54,8 +55,9 @@ class Network:
 
     @cached_property
     def merged(self) -> DataFrame:
-        return self.merge_groups.select(
-            "skn", "obs_date", F.col("best.rf_mm").alias("rf_mm"), "best.provider", "best.source_id"
+        """The raw daily table, stored once per job: every later step reads it several times."""
+        return cut_lineage(
+            self.merge_groups.select("skn", "obs_date", F.col("best.rf_mm").alias("rf_mm"), "best.provider", "best.source_id")
         )
 
     @cached_property
