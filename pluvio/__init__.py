@@ -10,3 +10,15 @@ dates are grouping columns of one Spark job rather than loops in Python.
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_code_with_tasks() -> None:
+    """Serialise this package's functions by value, so Python workers need not have it installed."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_code_with_tasks()

@@ -200,13 +200,23 @@ def gate(days: DataFrame, min_readings: int | None, min_coverage: float = 0.95)
 
 def hads_days(feed: DataFrame) -> DataFrame:
     """Ungated HADS station-days."""
-    steps = counter_steps(hads_readings(feed))
+    return hads_days_from_usable(usable_hads(feed))
+
+
+def hads_days_from_usable(rows: DataFrame) -> DataFrame:
+    """Ungated HADS station-days from usable rows (``source_id, nws_sid, obs_time, received_at, value``)."""
+    steps = counter_steps(first_transmission(rows, extra=("nws_sid",)))
     return daily_totals(steps, "increment", (F.min("nws_sid").alias("nws_sid"),))
 
 
 def mesonet_days(feed: DataFrame) -> DataFrame:
     """Ungated mesonet station-days."""
-    return daily_totals(with_previous(mesonet_readings(feed)), "value")
+    return mesonet_days_from_usable(usable_mesonet(feed))
+
+
+def mesonet_days_from_usable(rows: DataFrame) -> DataFrame:
+    """Ungated mesonet station-days from usable rows (``source_id, obs_time, received_at, value``)."""
+    return daily_totals(with_previous(first_transmission(rows.select("source_id", "obs_time", "received_at", "value"))), "value")
 
 
 def madis_days(feed: DataFrame) -> DataFrame:

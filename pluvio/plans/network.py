@@ -12,6 +12,7 @@ from pluvio.functions.columns import data_version
 from pluvio.operators import network as N
 from pluvio.plans import feeds
 from pluvio.session import cut_lineage
+from pluvio.sources import sinks
 from pluvio.sources.tables import Tables
 
 
@@ -167,3 +168,33 @@ def regional_daily_summary(spark: SparkSession, base) -> DataFrame:
         F.max("rf_mm").alias("max_mm"),
         F.avg(F.when(F.col("rf_mm") > 0, 1.0).otherwise(0.0)).alias("wet_share"),
     )
+
+
+STATION_META = ["station_name", "observer", "network", "island", "elev_m", "lat", "lon"]
+
+
+def daily_matrix_export(spark: SparkSession, base, month: str = "2024-02", extra: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Station-by-day matrices of the month with station metadata, one column per day.
+
+    Always the raw value and its provider; ``extra`` adds further measures
+    (e.g. flag, probability, screened and filled values) as long
+    ``skn, obs_date, value`` tables. The result stacks the matrices with a
+    ``measure`` column; values are text so the matrices share one schema.
+    """
+    net = Network(spark, base)
+    (first, last), = N.month_bounds([month])
+    days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    month_rows = net.merged.where(F.col("obs_date").between(F.lit(first), F.lit(last)))
+    measures = {
+        "raw": month_rows.select("skn", "obs_date", F.col("rf_mm").cast("string").alias("value")),
+        "source": month_rows.select("skn", "obs_date", F.col("provider").alias("value")),
+    }
+    for name, df in (extra or {}).items():
+        measures[name] = df.select("skn", "obs_date", F.col("value").cast("string").alias("value"))
+    out = None
+    for name, long in measures.items():
+        wide = sinks.to_wide(long, net.stations, "value", days, STATION_META).select(
+            F.lit(name).alias("measure"), "*"
+        )
+        out = wide if out is None else out.unionByName(wide)
+    return out

@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pluvio.operators import classifier as CL
 from pluvio.operators import grid as GR
 from pluvio.operators import screening as SC
 from pluvio.operators import spatial as S
@@ -187,3 +188,42 @@ def mosaic_grids(spark: SparkSession, base, month: int = 1) -> DataFrame:
     layers = t["grid_cells"].select("region", "cell_row", "cell_col", GR.month_value("clim_mm", month).alias("value"))
     return GR.mosaic(layers, t.grid_spec)
 
+
+
+def labelled_features(job: Spatial) -> DataFrame:
+    """Reviewed station-days with neighbour features, the station's own value replaced by the reviewed one."""
+    labels = job.t["qc_labels"].select("skn", "obs_date", F.col("rf_mm").alias("label_mm"), "is_bad").distinct()
+    feats = SC.neighbour_features(job.reporting_points())
+    rows = feats.join(labels, ["skn", "obs_date"]).join(job.station_cells.select("skn", *GRID_PARAMS), "skn", "left")
+    rows = SC.with_percentiles(rows.withColumn("rf_mm", F.col("label_mm")))
+    return CL.flatten(rows).withColumn("value_class", CL.value_class("rf_mm"))
+
+
+def train_qc_classifier(spark: SparkSession, base, model_dir: str | None = None) -> DataFrame:
+    """Out-of-fold bad-value probabilities of the reviewed station-days, per region and value class.
+
+    With ``model_dir`` the final per-group forests are saved there as well.
+    """
+    job = Spatial(spark, base)
+    rows = labelled_features(job)
+    if model_dir:
+        CL.fit_models(rows, model_dir=model_dir)
+    return CL.out_of_fold(rows)
+
+
+def station_day_scores(job: Spatial, models: dict | None = None) -> DataFrame:
+    models = models if models is not None else CL.fit_models(labelled_features(job))
+    return CL.score(SC.neighbour_features(job.reporting_points()), models)
+
+
+def score_station_days(spark: SparkSession, base) -> DataFrame:
+    """Bad-value probability and flag for every reporting station-day with ten neighbours."""
+    scored = station_day_scores(Spatial(spark, base))
+    return scored.select("skn", "obs_date", "region", "rf_mm", "value_class", "p_bad", "flagged")
+
+
+def screen_daily_outliers(spark: SparkSession, base) -> DataFrame:
+    """Iterative per region-day removal of the most suspect station, scored by the trained forests."""
+    job = Spatial(spark, base)
+    models = CL.fit_models(labelled_features(job))
+    return SC.screen(job.reporting_points(), lambda feats: CL.score(feats, models))[0]

@@ -19,9 +19,9 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", shuffle_partitions=8, app="pluvio-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="pluvio-test-ckpt-"))
+    session = build_session(
+        "local[4]", shuffle_partitions=8, app="pluvio-tests", checkpoint_dir=tempfile.mkdtemp(prefix="pluvio-test-ckpt-")
+    )
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
