@@ -195,3 +195,48 @@ def quality(winners_loo: DataFrame) -> DataFrame:
     pooled = error_metrics(winners_loo.withColumn("region", F.lit("All")), ["month", "region"])
     both = per.unionByName(pooled)
     return both.select("month", "region", "n_stations", "r2_rf", quality_label("r2_rf").alias("quality"))
+
+
+def _feature_names(features: DataFrame) -> list[str]:
+    skip = set(MAP_KEYS) | {"is_ugly", "label", "_fold"}
+    return [c for c in features.columns if c not in skip]
+
+
+def _prepared(features: DataFrame, names: list[str]) -> DataFrame:
+    """Features as non-NULL doubles (booleans as 0/1, missing as -1) for the forest."""
+    cols = [F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(-1.0)), F.lit(-1.0)).alias(f"x_{i}") for i, c in enumerate(names)]
+    return features.select("*", *cols)
+
+
+def fit_map_classifier(labelled: DataFrame, trees: int = 50, depth: int = 5, seed: int = 20240101):
+    """Random forest on surface features; ``labelled`` has the features and boolean ``is_ugly``.
+
+    Returns ``(model, names)``: the fitted MLlib pipeline and the feature names it expects.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import RandomForestClassifier
+    from pyspark.ml.feature import VectorAssembler
+
+    names = _feature_names(labelled)
+    data = _prepared(labelled, names).withColumn("label", F.col("is_ugly").cast("double"))
+    pipe = Pipeline(
+        stages=[
+            VectorAssembler(inputCols=[f"x_{i}" for i in range(len(names))], outputCol="features"),
+            RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, probabilityCol="prob"),
+        ]
+    )
+    return pipe.fit(data), names
+
+
+def model_classifier(model, names: list[str], threshold: float = 0.5):
+    """A classifier callable for the map product that scores surface features with a trained forest."""
+    from pyspark.ml.functions import vector_to_array
+
+    def classify(features: DataFrame) -> DataFrame:
+        scored = model.transform(_prepared(features, names))
+        p = F.element_at(vector_to_array("prob"), 2)
+        return scored.select(*MAP_KEYS, p.alias("p_ugly")).withColumn(
+            "map_class", F.when(F.col("p_ugly") > threshold, "isUgly").otherwise("notUgly")
+        )
+
+    return classify

@@ -40,3 +40,9 @@ def sf0001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="session")
+def data_dirs() -> dict[str, str]:
+    root = data_root()
+    return {name: os.path.join(root, name) for name in ("sf0.001", "sf0.01", "sf0.1", "odd")}
