@@ -225,7 +225,7 @@ def classified_feed_rows(t: Tables) -> DataFrame:
     h = hads.select(
         F.lit("hads").alias("provider"),
         F.col("sta_id").alias("source_id"),
-        F.col("var").alias("variable"),
+        F.trim("var").alias("variable"),
         "obs_time",
         local_day("obs_time").alias("obs_date"),
         "received_at",
@@ -240,7 +240,7 @@ def classified_feed_rows(t: Tables) -> DataFrame:
     m = t["mesonet_feed"].select(
         F.lit("synoptic").alias("provider"),
         F.col("station_id").alias("source_id"),
-        F.col("var").alias("variable"),
+        F.trim("var").alias("variable"),
         F.col("date_time").alias("obs_time"),
         local_day("date_time").alias("obs_date"),
         "received_at",
