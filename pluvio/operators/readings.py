@@ -175,19 +175,83 @@ def modal_interval(steps: DataFrame) -> DataFrame:
     )
 
 
-def daily_totals(steps: DataFrame, amount: str, extra_aggs: tuple = ()) -> DataFrame:
-    """Station-day totals with reading count, modal interval and coverage; no gate.
-
-    ``amount`` is the per-reading column summed (NULLs skipped, 0 when all are NULL).
+def station_days(readings: DataFrame, counter: bool, extra: dict | None = None, max_gap_s: int = DAY_S) -> DataFrame:
+    """Ungated station-day totals with reading count, modal interval and coverage, in one pass.
+
+    ``readings`` holds one row per station and timestamp (``source_id,
+    obs_time, obs_date, value``). A counter gauge (``counter=True``) sums its
+    increments as ``counter_steps`` defines them; an amount gauge sums its
+    values (NULLs skipped, 0 when all are NULL).
+
+    Everything up to one row per station-day runs on a single partitioning by
+    station and day: the in-day lag, a histogram of gaps (count and first time
+    of each gap) and the day's aggregate. The only per-station step is a window
+    over one row per station-day that brings in the last reading of the
+    station's latest earlier day; it settles the increment and the gap of the
+    day's first reading. The feed is read once, and a station holding a large
+    share of all rows never lands whole in one task.
+
+    Returns ``source_id, obs_date, n_readings, rf_mm, interval_s, n_gaps,
+    n_modal, coverage`` and one column per entry of ``extra`` (name to aggregate).
     """
-    days = steps.groupBy("source_id", "obs_date").agg(
+    in_day = Window.partitionBy("source_id", "obs_date")
+    ordered = in_day.orderBy("obs_time")
+    secs = F.unix_seconds("obs_time")
+    s = readings.withColumn("_gap", secs - F.lag(secs).over(ordered))
+    if counter:
+        diff = F.col("value") - F.lag("value").over(ordered)
+        s = s.withColumn("_amount", F.when((F.col("_gap") <= max_gap_s) & (diff >= 0), diff))
+    else:
+        s = s.withColumn("_amount", F.col("value"))
+    # Per gap value within the day: how often it occurs and when it is first met.
+    per_gap = Window.partitionBy("source_id", "obs_date", "_gap")
+    s = s.withColumn("_gap_n", F.count("*").over(per_gap)).withColumn("_gap_t", F.min("obs_time").over(per_gap))
+    entry = F.when(
+        F.col("_gap").isNotNull() & (F.col("obs_time") == F.col("_gap_t")),
+        F.struct(F.col("_gap").alias("gap"), F.col("_gap_n").alias("n"), F.col("obs_time").alias("t")),
+    )
+    extra = extra or {}
+    reading = F.struct(F.col("obs_time").alias("t"), F.col("value").alias("v"))
+    days = s.groupBy("source_id", "obs_date").agg(
         F.count("*").alias("n_readings"),
-        F.coalesce(F.sum(amount), F.lit(0.0)).alias("rf_mm"),
-        *extra_aggs,
+        F.sum("_amount").alias("_sum"),
+        F.min_by(reading, "obs_time").alias("_first"),
+        F.max_by(reading, "obs_time").alias("_last"),
+        F.collect_list(entry).alias("_hist"),
+        *[agg.alias(name) for name, agg in extra.items()],
+    )
+    days = days.withColumn("_prev", F.lag("_last").over(Window.partitionBy("source_id").orderBy("obs_date")))
+
+    first_t = F.col("_first.t")
+    g0 = F.unix_seconds(first_t) - F.unix_seconds("_prev.t")
+    total = F.coalesce(F.col("_sum"), F.lit(0.0))
+    if counter:
+        d0 = F.col("_first.v") - F.col("_prev.v")
+        total = total + F.coalesce(F.when((g0 <= max_gap_s) & (d0 >= 0), d0), F.lit(0.0))
+    # The first reading's gap joins the histogram; being the day's earliest, it is met first.
+    bumped = F.transform(
+        "_hist",
+        lambda e: F.when(e["gap"] == g0, F.struct(e["gap"].alias("gap"), (e["n"] + 1).alias("n"), first_t.alias("t"))).otherwise(e),
+    )
+    added = F.concat("_hist", F.array(F.struct(g0.alias("gap"), F.lit(1).cast("long").alias("n"), first_t.alias("t"))))
+    hist = (
+        F.when(g0.isNull(), F.col("_hist"))
+        .when(F.exists("_hist", lambda e: e["gap"] == g0), bumped)
+        .otherwise(added)
+    )
+    best = F.array_min(F.transform(hist, lambda e: F.struct((-e["n"]).alias("neg_n"), e["t"].alias("t"), e["gap"].alias("gap"))))
+    days = days.withColumn("_h", hist).withColumn("_best", best)
+    return days.select(
+        "source_id",
+        "obs_date",
+        "n_readings",
+        total.alias("rf_mm"),
+        F.col("_best.gap").alias("interval_s"),
+        F.aggregate("_h", F.lit(0).cast("long"), lambda acc, e: acc + e["n"]).alias("n_gaps"),
+        (-F.col("_best.neg_n")).alias("n_modal"),
+        (F.col("n_readings") * F.col("_best.gap") / F.lit(float(DAY_S))).alias("coverage"),
+        *extra,
     )
-    mode = modal_interval(steps).select("source_id", "obs_date", "interval_s")
-    out = days.join(mode, ["source_id", "obs_date"], "left")
-    return out.withColumn("coverage", F.col("n_readings") * F.col("interval_s") / F.lit(float(DAY_S)))
 
 
 def gate(days: DataFrame, min_readings: int | None, min_coverage: float = 0.95) -> DataFrame:
@@ -205,8 +269,7 @@ def hads_days(feed: DataFrame) -> DataFrame:
 
 def hads_days_from_usable(rows: DataFrame) -> DataFrame:
     """Ungated HADS station-days from usable rows (``source_id, nws_sid, obs_time, received_at, value``)."""
-    steps = counter_steps(first_transmission(rows, extra=("nws_sid",)))
-    return daily_totals(steps, "increment", (F.min("nws_sid").alias("nws_sid"),))
+    return station_days(first_transmission(rows, extra=("nws_sid",)), True, {"nws_sid": F.min("nws_sid")})
 
 
 def mesonet_days(feed: DataFrame) -> DataFrame:
@@ -216,13 +279,12 @@ def mesonet_days(feed: DataFrame) -> DataFrame:
 
 def mesonet_days_from_usable(rows: DataFrame) -> DataFrame:
     """Ungated mesonet station-days from usable rows (``source_id, obs_time, received_at, value``)."""
-    return daily_totals(with_previous(first_transmission(rows.select("source_id", "obs_time", "received_at", "value"))), "value")
+    return station_days(first_transmission(rows.select("source_id", "obs_time", "received_at", "value")), False)
 
 
 def madis_days(feed: DataFrame) -> DataFrame:
     """Ungated MADIS station-days."""
-    steps = counter_steps(madis_readings(feed))
-    return daily_totals(steps, "increment", (F.first("used_var").alias("used_var"),))
+    return station_days(madis_readings(feed), True, {"used_var": F.first("used_var")})
 
 
 HADS_MIN_READINGS = 23

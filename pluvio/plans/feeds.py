@@ -93,7 +93,7 @@ def reading_modal_interval(spark: SparkSession, base) -> DataFrame:
     ]
     out = None
     for provider, readings in series:
-        mode = R.modal_interval(R.with_previous(readings.select("source_id", "obs_time", "value", "obs_date")))
+        mode = R.station_days(readings.select("source_id", "obs_time", "value", "obs_date"), counter=False)
         part = mode.select(
             F.lit(provider).alias("provider"),
             "source_id",
