@@ -48,7 +48,9 @@ class Network:
 
     @cached_property
     def mapped(self) -> DataFrame:
-        return N.mapped(self.candidates, self.crosswalk)
+        """Provider station-days with their station key, stored once: the merge, its audits and
+        the before-merge counts all read it, and none of them recomputes the feeds."""
+        return cut_lineage(N.mapped(self.candidates, self.crosswalk))
 
     @cached_property
     def merge_groups(self) -> DataFrame:
