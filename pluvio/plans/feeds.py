@@ -6,7 +6,7 @@ Parquet tables and returns a lazy DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio.functions.columns import DAY_S, local_day
@@ -15,7 +15,8 @@ from pluvio.sources.tables import Tables
 
 
 def _t(spark: SparkSession, base) -> Tables:
-    return base if isinstance(base, Tables) else Tables(spark, base)
+    """Tables of a data folder; a ``Tables`` or a mapping of table name to DataFrame passes as is."""
+    return Tables(spark, base) if isinstance(base, str) else base
 
 
 # ---------------------------------------------------------------- daily totals per provider
@@ -216,10 +217,12 @@ def dedupe_feed_readings(spark: SparkSession, base) -> DataFrame:
 
 
 def classified_feed_rows(t: Tables) -> DataFrame:
-    """Every feed row with the first reason the daily jobs would reject it, or 'ok'.
+    """Every row of the five feeds in one shape, with ``pre``: the first reason to reject it
+    before de-duplication (other_variable, flagged, null_value), NULL for a usable row.
 
-    Reasons in order: other_variable, flagged, null_value, duplicate. A duplicate
-    is a later copy of an already seen provider, station, variable and time.
+    Copies of a usable reading (same provider, station, variable and time) are
+    settled by ``classified_counts`` and ``quarantine_rows``: the earliest
+    received copy is kept and the others are duplicates.
     """
     hads = t["hads_feed"]
     h = hads.select(
@@ -283,22 +286,62 @@ def classified_feed_rows(t: Tables) -> DataFrame:
         F.col("rf_mm").cast("string").alias("value"),
         F.when(F.col("rf_mm").isNull(), "null_value").alias("pre"),
     )
-    rows = h.unionByName(m).unionByName(d).unionByName(n).unionByName(s)
-    # The copy kept is the earliest received (feeds without arrival times: any one);
-    # the window holds the copies of one reading only.
-    key = Window.partitionBy("provider", "pre", "source_id", "variable", "obs_time", "obs_date").orderBy(
-        F.col("received_at").asc_nulls_last(), F.col("num").asc_nulls_last()
+    return h.unionByName(m).unionByName(d).unionByName(n).unionByName(s)
+
+
+READING_KEY = ["provider", "source_id", "variable", "obs_time", "obs_date"]
+
+
+def classified_counts(t: Tables) -> DataFrame:
+    """Rows per provider, local day and reason, from one grouped count per reading.
+
+    Rows rejected before de-duplication count under their reason; of the
+    usable copies of one reading, one is 'ok' and the rest are 'duplicate'.
+    The count combines map-side, so copies never meet in one task however
+    often a reading is re-sent.
+    """
+    per_key = classified_feed_rows(t).groupBy(*READING_KEY, "pre").agg(F.count("*").alias("n"))
+    parts = F.when(
+        F.col("pre").isNotNull(), F.array(F.struct(F.col("pre").alias("reason"), F.col("n").alias("n")))
+    ).otherwise(
+        F.array(
+            F.struct(F.lit("ok").alias("reason"), F.lit(1).cast("long").alias("n")),
+            F.struct(F.lit("duplicate").alias("reason"), (F.col("n") - 1).alias("n")),
+        )
     )
-    reason = F.when(F.col("pre").isNotNull(), F.col("pre")).when(F.row_number().over(key) > 1, "duplicate").otherwise("ok")
-    return rows.withColumn("reason", reason).drop("pre", "num")
+    out = per_key.select("provider", "obs_date", F.explode(parts).alias("p")).where(F.col("p.n") > 0)
+    return out.select("provider", "obs_date", "p.reason", "p.n")
 
 
 def feed_validation_report(spark: SparkSession, base) -> DataFrame:
     """Rows the daily jobs cannot use, counted by provider, local day and reason (plus 'ok')."""
-    rows = classified_feed_rows(_t(spark, base))
-    return rows.groupBy("provider", "obs_date", "reason").agg(F.count("*").alias("n_rows"))
+    counts = classified_counts(_t(spark, base))
+    return counts.groupBy("provider", "obs_date", "reason").agg(F.sum("n").cast("long").alias("n_rows"))
 
 
 def quarantine_rows(spark: SparkSession, base) -> DataFrame:
-    """The rejected rows themselves, with their reason, for the quarantine table."""
-    return classified_feed_rows(_t(spark, base)).where(F.col("reason") != "ok")
+    """The rejected rows themselves, with their reason, for the quarantine table.
+
+    Duplicates are found without gathering a reading's copies in one task:
+    copies are first counted per distinct content (combined map-side), the
+    kept copy of each reading is a grouped minimum, and each content then
+    contributes its count, less one for the kept copy, as duplicate rows.
+    """
+    rows = classified_feed_rows(_t(spark, base))
+    cols = ["provider", "source_id", "variable", "obs_time", "obs_date", "received_at", "value"]
+    rejected = rows.where(F.col("pre").isNotNull()).select(*cols, F.col("pre").alias("reason"))
+    usable = rows.where(F.col("pre").isNull())
+    content = usable.groupBy(*READING_KEY, "received_at", "num", "value").agg(F.count("*").alias("_c"))
+    kept = usable.groupBy(*READING_KEY).agg(F.min(F.struct("received_at", "num", "value")).alias("_k"))
+    kept = kept.select(*[F.col(c).alias(f"_{c}") for c in READING_KEY], "_k")
+    # Daily-total feeds have no observation time: the key may hold NULLs, so the join is null-safe.
+    same_key = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in READING_KEY]
+    is_kept = (
+        F.col("received_at").eqNullSafe(F.col("_k.received_at"))
+        & F.col("num").eqNullSafe(F.col("_k.num"))
+        & F.col("value").eqNullSafe(F.col("_k.value"))
+    )
+    extra = content.join(kept, same_key).withColumn("_d", F.col("_c") - F.when(is_kept, 1).otherwise(0))
+    repeat = F.array_repeat(F.lit("duplicate"), F.col("_d").cast("int"))
+    dup = extra.where(F.col("_d") > 0).select(*cols, F.explode(repeat).alias("reason"))
+    return rejected.unionByName(dup)
