@@ -87,3 +87,20 @@ def test_rule_screening_equals_replay(spark):
     assert {k: v[0] for k, v in got.items()} == {k: v[0] for k, v in want.items()}
     for k, (_, s) in want.items():
         assert got[k][1] is None if s is None else abs(got[k][1] - s) < 1e-9
+
+
+def test_auc_equals_pairwise_count(spark):
+    """The per-score AUC equals counting every (bad, good) pair, ties as one half."""
+    import random
+
+    from pluvio.operators.classifier import auc
+
+    rnd = random.Random(7)
+    rows = [("A" if i % 3 else "B", rnd.choice([0.1, 0.2, 0.2, 0.5, 0.9, None]), rnd.random() < 0.3) for i in range(300)]
+    rows = [r for r in rows if r[1] is not None]
+    got = {r.g: r.auc for r in auc(spark.createDataFrame(rows, "g string, p_bad double, is_bad boolean"), ["g"]).collect()}
+    for g in ("A", "B"):
+        bad = [p for k, p, b in rows if k == g and b]
+        good = [p for k, p, b in rows if k == g and not b]
+        wins = sum(1.0 if x > y else 0.5 if x == y else 0.0 for x in bad for y in good)
+        assert abs(got[g] - wins / (len(bad) * len(good))) < 1e-12
