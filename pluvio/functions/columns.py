@@ -41,12 +41,9 @@ def local_day(ts, offset_s: int = LOCAL_OFFSET_S) -> Column:
 
 
 def local_hour_start(ts, offset_s: int = LOCAL_OFFSET_S) -> Column:
-    """Start of the local hour of a UTC instant, as local wall time (timestamp without zone)."""
+    """Start of the local hour of a UTC instant, as a timestamp whose UTC reading is the local wall time."""
     hour_index = F.floor(local_seconds(ts, offset_s) / 3600)
-    day_index = F.floor(hour_index / 24)
-    hour = (hour_index - day_index * 24).cast("int")
-    day = F.date_from_unix_date(day_index.cast("int"))
-    return day.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), hour, F.lit(0), F.lit(0))
+    return F.timestamp_seconds(hour_index * 3600)
 
 
 def day_close_seconds(day) -> Column:
