@@ -94,7 +94,8 @@ def reading_modal_interval(spark: SparkSession, base) -> DataFrame:
     ]
     out = None
     for provider, readings in series:
-        mode = R.station_days(readings.select("source_id", "obs_time", "value", "obs_date"), counter=False)
+        days = R.station_days(readings.select("source_id", "obs_time", "value", "obs_date"), counter=False)
+        mode = days.where(F.col("n_gaps") > 0)
         part = mode.select(
             F.lit(provider).alias("provider"),
             "source_id",

@@ -53,3 +53,63 @@ def test_coverage_gate_thresholds(spark):
     )
     assert sorted(r.source_id for r in R.gate(days, 23).collect()) == ["a", "c"]
     assert sorted(r.source_id for r in R.gate(days, None).collect()) == ["a", "c"]
+
+
+def _per_reading_days(readings, counter: bool):
+    """Station-day totals the long way: per-reading previous rows, then aggregates and the modal join."""
+    from pyspark.sql import functions as F
+
+    steps = R.counter_steps(readings) if counter else R.with_previous(readings)
+    amount = "increment" if counter else "value"
+    days = steps.groupBy("source_id", "obs_date").agg(
+        F.count("*").alias("n_readings"), F.coalesce(F.sum(amount), F.lit(0.0)).alias("rf_mm")
+    )
+    mode = R.modal_interval(steps)
+    return days.join(mode, ["source_id", "obs_date"], "left").select(
+        "source_id", "obs_date", "n_readings", F.round("rf_mm", 9).alias("rf_mm"), "interval_s",
+        F.coalesce("n_gaps", F.lit(0).cast("long")).alias("n_gaps"), "n_modal",
+    )
+
+
+def test_station_days_equal_per_reading_path(spark):
+    """Random made-up series with missing days, gaps over a day, resets and tied gap counts."""
+    import random
+
+    from pyspark.sql import functions as F
+
+    rnd = random.Random(11)
+    rows = []
+    for s in ("A", "B", "C"):
+        t = dt.datetime(2024, 1, 1, 10, 0, tzinfo=UTC)
+        v = 0.0
+        for _ in range(400):
+            t += dt.timedelta(minutes=rnd.choice([5, 10, 15, 15, 60, 60 * 30, 60 * 50]))
+            v = 0.0 if rnd.random() < 0.03 else v + rnd.choice([0.0, 0.0, 0.1, 0.4])
+            rows.append((s, t, round(v, 3), t))
+    df = spark.createDataFrame(rows, "source_id string, obs_time timestamp, value double, received_at timestamp")
+    readings = R.first_transmission(df)
+    cols = ["source_id", "obs_date", "n_readings", "rf_mm", "interval_s", "n_gaps", "n_modal"]
+    for counter in (True, False):
+        got = R.station_days(readings, counter).withColumn("rf_mm", F.round("rf_mm", 9)).select(*cols)
+        want = _per_reading_days(readings, counter).select(*cols)
+        assert got.count() == want.count() > 20
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_single_reading_day_has_no_modal_row(spark):
+    """A station's first day with one reading has no gap, so no modal-interval row."""
+    from pluvio.plans import feeds
+
+    # Made-up feeds: platform P1 reports once on 2 January, then three times on 3 January.
+    times = [ts(12, day=2), ts(12, day=3), ts(12, 15, day=3), ts(12, 30, day=3)]
+    hads = spark.createDataFrame(
+        [("P1", "N1", "PC", t, 1.0, None, t) for t in times],
+        "sta_id string, nws_sid string, var string, obs_time timestamp, value double, random string, received_at timestamp",
+    )
+    tables = {
+        "hads_feed": hads,
+        "mesonet_feed": spark.createDataFrame([], "station_id string, var string, date_time timestamp, value string, received_at timestamp"),
+        "madis_feed": spark.createDataFrame([], "station_id string, varname string, obs_time timestamp, value double"),
+    }
+    rows = feeds.reading_modal_interval(spark, tables).collect()
+    assert [(r.obs_date.day, r.interval_s, r.n_gaps) for r in rows] == [(3, 900, 3)]
