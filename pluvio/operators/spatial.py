@@ -23,11 +23,11 @@ from pluvio.functions.columns import EARTH_RADIUS_M, haversine_m
 from pluvio.session import cut_lineage
 
 
-def _cells(df: DataFrame, size: float) -> DataFrame:
+def _cells(df: DataFrame, size) -> DataFrame:
     return df.withColumn("_cx", F.floor(F.col("lon") / size)).withColumn("_cy", F.floor(F.col("lat") / size))
 
 
-def _block_lower_bound(size: float) -> F.Column:
+def _block_lower_bound(size) -> F.Column:
     """Lower bound in metres on the distance from a query point to any point outside its 3 × 3 block.
 
     With margins dphi, dlam (radians) from the point to the block's edges, any
@@ -53,7 +53,7 @@ def nearest(
     qid: str = "skn",
     did: str = "other_skn",
     exclude_self: bool = True,
-    cell_deg: float = 0.05,
+    min_cell_deg: float = 1e-4,
     growth: int = 3,
     max_rounds: int = 40,
 ) -> DataFrame:
@@ -63,16 +63,23 @@ def nearest(
     Returns ``keys, qid, rank, did, dist_m`` ranked by distance, then by ``did``.
     With ``exclude_self`` a point is not its own neighbour (``qid == did``).
     Groups with fewer than k others yield fewer rows.
+
+    Each group starts from its own cell size, chosen so that a circle of one
+    cell radius would hold about k + 1 of its data points were they spread
+    evenly over their extent (never below ``min_cell_deg``); most points then
+    settle in the first round, however dense or sparse the group.
     """
-    data = cut_lineage(data.select(*keys, did, "lat", "lon"))
-    sizes = data.groupBy(*keys).agg(F.count("*").alias("_n"))
-    if exclude_self:
-        sizes = sizes.withColumn("_n", F.col("_n") - 1)
-    pending = cut_lineage(query.select(*keys, qid, "lat", "lon").join(sizes, keys, "left").fillna(0, ["_n"]))
+    extent = F.greatest(F.max("lat") - F.min("lat"), F.max("lon") - F.min("lon"))
+    groups = data.groupBy(*keys).agg(F.count("*").alias("_n"), extent.alias("_span"))
+    start = F.greatest(F.col("_span") * F.sqrt(F.lit(float(k + 1)) / (F.lit(math.pi) * F.col("_n"))), F.lit(min_cell_deg))
+    groups = groups.select(*keys, (F.col("_n") - 1 if exclude_self else F.col("_n")).alias("_n"), start.alias("_cell"))
+    data = cut_lineage(data.select(*keys, did, "lat", "lon").join(groups.select(*keys, "_cell"), keys))
+    pending = cut_lineage(query.select(*keys, qid, "lat", "lon").join(groups, keys, "left").fillna(0, ["_n"]))
     settled: list[DataFrame] = []
-    size = cell_deg
+    scale = 1.0
     offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
     for _ in range(max_rounds):
+        size = F.col("_cell") * F.lit(scale)
         q = _cells(pending, size).withColumn("_bound", _block_lower_bound(size))
         probe = q.select("*", F.explode(offsets).alias("_o")).select(
             *keys, qid, "lat", "lon", "_n", "_bound", (F.col("_cx") + F.col("_o.dx")).alias("_bx"),
@@ -102,19 +109,19 @@ def nearest(
         pending = cut_lineage(nxt)
         if pending.isEmpty():
             break
-        size *= growth
+        scale *= growth
     else:
-        raise RuntimeError("nearest: points left unsettled after max_rounds; raise cell_deg")
+        raise RuntimeError("nearest: points left unsettled after max_rounds; raise growth")
     out = settled[0]
     for s in settled[1:]:
         out = out.unionByName(s)
     return out
 
 
-def self_nearest(points: DataFrame, keys: list[str], k: int, cell_deg: float = 0.05) -> DataFrame:
+def self_nearest(points: DataFrame, keys: list[str], k: int, min_cell_deg: float = 1e-4) -> DataFrame:
     """k nearest other points of each point in its group; ``points`` has ``keys, skn, lat, lon``."""
     data = points.select(*keys, F.col("skn").alias("other_skn"), "lat", "lon")
-    return nearest(points, data, keys, k, cell_deg=cell_deg)
+    return nearest(points, data, keys, k, min_cell_deg=min_cell_deg)
 
 
 def within_distance(points: DataFrame, keys: list[str], radius_m: float, id_col: str = "skn") -> DataFrame:

@@ -36,11 +36,12 @@ def brute(pts, k):
     return out
 
 
-@pytest.mark.parametrize("cell", [0.01, 0.05, 0.5])
+@pytest.mark.parametrize("cell", [1e-4, 0.05, 0.5])
 def test_nearest_equals_brute_force(spark, cell):
+    """Whatever the smallest cell allowed, the ranking equals brute force."""
     pts = _points(120, 7)
     df = spark.createDataFrame(pts, "g string, skn string, lat double, lon double")
-    got = S.self_nearest(df, ["g"], 10, cell_deg=cell).collect()
+    got = S.self_nearest(df, ["g"], 10, min_cell_deg=cell).collect()
     by = {}
     for r in sorted(got, key=lambda r: (r.skn, r.rank)):
         by.setdefault(r.skn, []).append(r.other_skn)
