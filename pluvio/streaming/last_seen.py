@@ -14,6 +14,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pluvio.sources import files
+
 
 STATE_SCHEMA = "skn string, last_rf_date date"
 SEEN_SCHEMA = "provider string, source_id string, obs_date date"
@@ -30,9 +32,7 @@ class LastSeenStream:
 
     def _latest(self, name: str) -> str | None:
         root = os.path.join(self.work, name)
-        if not os.path.isdir(root):
-            return None
-        versions = sorted(int(d.split("=", 1)[1]) for d in os.listdir(root) if d.startswith("version="))
+        versions = sorted(int(d.split("=", 1)[1]) for d in files.child_names(self.spark, root) if d.startswith("version="))
         return os.path.join(root, f"version={versions[-1]}") if versions else None
 
     def state(self) -> DataFrame:

@@ -104,3 +104,36 @@ def test_auc_equals_pairwise_count(spark):
         good = [p for k, p, b in rows if k == g and not b]
         wins = sum(1.0 if x > y else 0.5 if x == y else 0.0 for x in bad for y in good)
         assert abs(got[g] - wins / (len(bad) * len(good))) < 1e-12
+
+
+def test_saved_forests_load_and_score_the_same(spark, tmp_path):
+    """One forest per region and value class is saved, and the loaded forests give the same probabilities."""
+    import random
+
+    from pyspark.sql import functions as F
+
+    from pluvio.operators import classifier as CL
+
+    rnd = random.Random(3)
+    rows = []
+    # Made-up reviewed station-days: a value far above its neighbours' is marked bad.
+    for i in range(80):
+        region = "AA" if i % 2 else "BB"
+        nb = [rnd.uniform(0, 5) for _ in range(10)]
+        bad = i % 4 == 0
+        own = 0.0 if i % 3 == 0 else (max(nb) * 4 + 10 if bad else rnd.uniform(0.1, 5))
+        rows.append((f"S{i}", region, own, 0.5, 0.5, -157.0 + i / 100, 21.0, [1000.0 * (j + 1) for j in range(10)], nb,
+                     [0.5] * 10, [0.5] * 10, bad))
+    schema = ("skn string, region string, rf_mm double, ann_pct double, season_pct double, lon double, lat double, "
+              "nb_dist_m array<double>, nb_rf_mm array<double>, nb_ann_pct array<double>, nb_season_pct array<double>, "
+              "is_bad boolean")
+    feats = spark.createDataFrame(rows, schema).withColumn("obs_date", F.lit("2024-01-02").cast("date"))
+    labelled = CL.flatten(feats).withColumn("value_class", CL.value_class("rf_mm"))
+    folder = str(tmp_path / "models")
+    fitted = CL.fit_models(labelled, trees=5, depth=3, model_dir=folder)
+    loaded = CL.load_models(spark, folder)
+    assert set(loaded) == set(fitted) and len(fitted) >= 2
+    for key in fitted:
+        a = CL.score(feats, {key: fitted[key]}).where(F.col("p_bad").isNotNull()).select("skn", "p_bad")
+        b = CL.score(feats, {key: loaded[key]}).where(F.col("p_bad").isNotNull()).select("skn", "p_bad")
+        assert a.count() > 0 and a.exceptAll(b).count() == 0
