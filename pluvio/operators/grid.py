@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Metres per degree of latitude, and of longitude at the equator, for cell spacing.
@@ -62,22 +62,36 @@ def month_value(clim: str, month_col) -> F.Column:
     return F.element_at(F.col(clim), m.cast("int"))
 
 
-_OFFSETS = [(dr, dc) for dr in (-1, 0, 1) for dc in (-1, 0, 1)]
+def _neighbourhoods(surface: DataFrame, keys: list[str], value: str, carry: tuple[str, ...] = (), complete: bool = True) -> DataFrame:
+    """Per cell: the 9 values n0..n8 of its 3 × 3 neighbourhood, row by row from the north-west.
 
-
-def _neighbourhoods(surface: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Per target cell: the 9 values a..i (row by row from the north-west) when all exist."""
-    offs = F.array(*[F.struct(F.lit(dr).alias("dr"), F.lit(dc).alias("dc"), F.lit(i).alias("pos")) for i, (dr, dc) in enumerate(_OFFSETS)])
-    spread = surface.select(*keys, "cell_row", "cell_col", value, F.explode(offs).alias("o")).select(
-        *keys,
-        (F.col("cell_row") - F.col("o.dr")).alias("cell_row"),
-        (F.col("cell_col") - F.col("o.dc")).alias("cell_col"),
-        F.col("o.pos").alias("pos"),
-        F.col(value).alias("v"),
+    Two windows do it without copying cells: one along each grid row picks
+    the west and east neighbours, one along each grid column then picks the
+    rows above and below; a neighbour counts only if it lies exactly one cell
+    away. Each window holds one grid row or column. With ``complete`` only
+    cells whose 9 values all exist are kept; otherwise missing values are NULL.
+    """
+    along_row = Window.partitionBy(*keys, "cell_row").orderBy("cell_col")
+    along_col = Window.partitionBy(*keys, "cell_col").orderBy("cell_row")
+
+    def beside(w, pos, step, offset):
+        near = F.lag(pos, offset).over(w) if offset > 0 else F.lead(pos, -offset).over(w)
+        val = F.lag("_v", offset).over(w) if offset > 0 else F.lead("_v", -offset).over(w)
+        return F.when(near == F.col(pos) - step, val)
+
+    rows = surface.select(*keys, "cell_row", "cell_col", *carry, F.col(value).alias("_v"))
+    rows = rows.select(
+        "*",
+        F.struct(beside(along_row, "cell_col", 1, 1).alias("w"), F.col("_v").alias("c"), beside(along_row, "cell_col", -1, -1).alias("e")).alias("_t"),
     )
-    aggs = [F.max(F.when(F.col("pos") == i, F.col("v"))).alias(f"n{i}") for i in range(9)]
-    g = spread.groupBy(*keys, "cell_row", "cell_col").agg(F.count("v").alias("_k"), *aggs)
-    return g.where(F.col("_k") == 9)
+    above = F.when(F.lag("cell_row").over(along_col) == F.col("cell_row") - 1, F.lag("_t").over(along_col))
+    below = F.when(F.lead("cell_row").over(along_col) == F.col("cell_row") + 1, F.lead("_t").over(along_col))
+    rows = rows.select(*keys, "cell_row", "cell_col", *carry, above.alias("_a"), "_t", below.alias("_b"))
+    cells = [F.col(f"{t}.{p}") for t in ("_a", "_t", "_b") for p in ("w", "c", "e")]
+    out = rows.select(*keys, "cell_row", "cell_col", *carry, *[c.alias(f"n{i}") for i, c in enumerate(cells)])
+    if complete:
+        out = out.where(F.greatest(*[F.col(f"n{i}").isNull().cast("int") for i in range(9)]) == 0)
+    return out
 
 
 def _horn_slope(lat_col: F.Column, spec: GridSpec) -> F.Column:
@@ -97,9 +111,7 @@ def terrain(surface: DataFrame, spec: GridSpec, keys: list[str] | None = None, v
     slope surface) is NULL unless all 8 neighbours have a slope.
     """
     keys = keys or []
-    nb = _neighbourhoods(surface, keys, value).join(
-        surface.select(*keys, "cell_row", "cell_col", "lat"), [*keys, "cell_row", "cell_col"]
-    )
+    nb = _neighbourhoods(surface, keys, value, carry=("lat",))
     vals = [F.col(f"n{k}") for k in range(9)]
     e = F.col("n4")
     tri = sum((F.abs(v - e) for k, v in enumerate(vals) if k != 4), F.lit(0.0)) / 8.0
@@ -112,9 +124,11 @@ def terrain(surface: DataFrame, spec: GridSpec, keys: list[str] | None = None, v
         (F.greatest(*vals) - F.least(*vals)).alias("roughness"),
         tri.alias("tri"),
     )
-    curv = _neighbourhoods(first, keys, "slope_deg").join(first.select(*keys, "cell_row", "cell_col", "lat"), [*keys, "cell_row", "cell_col"])
-    curv = curv.select(*keys, "cell_row", "cell_col", _horn_slope(F.col("lat"), spec).alias("curvature"))
-    return first.join(curv, [*keys, "cell_row", "cell_col"], "left").drop("lat")
+    # Curvature: the Horn slope of the slope surface, NULL where a neighbour has no slope.
+    curv = _neighbourhoods(first, keys, "slope_deg", carry=("lat", "slope_deg", "roughness", "tri"), complete=False)
+    return curv.select(
+        *keys, "cell_row", "cell_col", "slope_deg", "roughness", "tri", _horn_slope(F.col("lat"), spec).alias("curvature")
+    )
 
 
 def mosaic(layers: DataFrame, spec: GridSpec, keys: list[str] | None = None, value: str = "value") -> DataFrame:
