@@ -1,4 +1,4 @@
-"""Column functions against hand-worked values and Python references."""
+"""Column functions against hand-worked values and plain Python computations."""
 
 from __future__ import annotations
 
