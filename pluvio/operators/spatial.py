@@ -147,29 +147,50 @@ def within_distance(points: DataFrame, keys: list[str], radius_m: float, id_col:
     return pairs.where(F.col("dist_m") < radius_m).select(*keys, F.col(id_col).alias("a"), F.col("other").alias("b"), "dist_m")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, keys: list[str], max_rounds: int = 100) -> DataFrame:
-    """Smallest-label propagation over undirected edges, per group.
+def _undirected(pairs: DataFrame, keys: list[str]) -> DataFrame:
+    """Both directions of each pair, without self-loops or repeats."""
+    flipped = pairs.select(*keys, F.col("b").alias("a"), F.col("a").alias("b"))
+    return pairs.unionByName(flipped).where(F.col("a") != F.col("b")).distinct()
+
+
+def _star_step(edges: DataFrame, keys: list[str], large: bool) -> DataFrame:
+    """One large-star or small-star step (Kiveris et al., 2014) on directed edge pairs ``a → b``.
+
+    Large-star links every larger neighbour of a node to the smallest node of
+    its closed neighbourhood; small-star links a node and its smaller
+    neighbours to the smallest of them. Components are preserved.
+    """
+    if large:
+        lowest = edges.groupBy(*keys, "a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+        out = edges.where(F.col("b") > F.col("a")).join(lowest, [*keys, "a"]).select(*keys, F.col("b").alias("a"), F.col("m").alias("b"))
+    else:
+        smaller = edges.where(F.col("b") <= F.col("a"))
+        lowest = smaller.groupBy(*keys, "a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+        out = smaller.join(lowest, [*keys, "a"]).select(*keys, "b", "m").select(*keys, F.col("b").alias("a"), F.col("m").alias("b"))
+        out = out.unionByName(lowest.select(*keys, "a", F.col("m").alias("b")))
+    return _undirected(out, keys)
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, keys: list[str], max_rounds: int = 200) -> DataFrame:
+    """Connected components per group by alternating large-star and small-star steps.
 
     ``nodes`` has ``keys, node``; ``edges`` has ``keys, a, b``. Returns
     ``keys, node, label`` with label the smallest node of the component.
-    Each round is one join and one aggregate over the edges; lineage is cut
-    every round and the loop stops when no label changes.
+    Each step is a grouped minimum per node and a join back to the edges, so
+    no node's neighbours are gathered in one place; the number of rounds grows
+    with the square of the logarithm of the component size, not with its
+    diameter. Lineage is cut every round; the loop stops when the edges no
+    longer change, when every component is a star around its smallest node.
     """
-    labels = cut_lineage(nodes.select(*keys, "node", F.col("node").alias("label")))
-    both = edges.select(*keys, "a", "b").unionByName(edges.select(*keys, F.col("b").alias("a"), F.col("a").alias("b")))
-    both = cut_lineage(both)
+    current = cut_lineage(_undirected(edges.select(*keys, "a", "b"), keys))
     for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("node", "a"), [*keys, "a"]).select(
-            *keys, F.col("b").alias("node"), "label"
-        )
-        new = (
-            labels.unionByName(offered).groupBy(*keys, "node").agg(F.min("label").alias("label"))
-        )
-        new = cut_lineage(new)
-        changed = new.join(labels.withColumnRenamed("label", "_old"), [*keys, "node"]).where(
-            F.col("label") != F.col("_old")
-        )
-        labels = new
-        if changed.isEmpty():
-            return labels
-    raise RuntimeError("connected_components: labels still changing after max_rounds")
+        nxt = cut_lineage(_star_step(_star_step(current, keys, large=True), keys, large=False))
+        same = nxt.exceptAll(current).isEmpty() and current.exceptAll(nxt).isEmpty()
+        current = nxt
+        if same:
+            break
+    else:
+        raise RuntimeError("connected_components: edges still changing after max_rounds")
+    centre = current.groupBy(*keys, "a").agg(F.least(F.min("b"), F.col("a")).alias("label"))
+    out = nodes.select(*keys, "node").join(centre.withColumnRenamed("a", "node"), [*keys, "node"], "left")
+    return out.select(*keys, "node", F.coalesce("label", "node").alias("label"))

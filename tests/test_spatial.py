@@ -102,3 +102,22 @@ def test_sample_grid_drops_points_off_land(spark):
     pts = spark.createDataFrame([("in", 0.9, 0.1), ("sea", 0.1, 0.9), ("out", 0.9, 3.0)], "skn string, lat double, lon double")
     assert [r.skn for r in GR.sample_grid(pts, cells, spec).collect()] == ["in"]
     assert F is not None
+
+
+def test_components_of_a_long_chain_in_few_rounds(spark):
+    """A chain of 300 nodes, with edges listed in shuffled order, ends as one component labelled by its smallest node."""
+    import random
+
+    n = 300
+    ids = [f"n{i:03d}" for i in range(n)]
+    order = list(range(n))
+    random.Random(5).shuffle(order)
+    nodes = spark.createDataFrame([("g", ids[i]) for i in order], "month string, node string")
+    edges = spark.createDataFrame([("g", ids[order[i]], ids[order[i + 1]]) for i in range(n - 1)], "month string, a string, b string")
+    # A second group: two separate pairs.
+    nodes = nodes.unionByName(spark.createDataFrame([("h", "x1"), ("h", "x2"), ("h", "y1"), ("h", "y2")], "month string, node string"))
+    edges = edges.unionByName(spark.createDataFrame([("h", "x2", "x1"), ("h", "y1", "y2")], "month string, a string, b string"))
+    got = {(r.month, r.node): r.label for r in S.connected_components(nodes, edges, ["month"], max_rounds=30).collect()}
+    want_chain = min(ids)
+    assert all(got[("g", i)] == want_chain for i in ids)
+    assert got[("h", "x2")] == "x1" and got[("h", "y2")] == "y1"
