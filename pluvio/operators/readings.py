@@ -114,15 +114,21 @@ def madis_readings(feed: DataFrame) -> DataFrame:
 
 
 def with_previous(readings: DataFrame) -> DataFrame:
-    """Add the station's previous kept reading: ``prev_time``, ``prev_value`` and ``gap_s``.
+    """Each kept reading with the station's previous one: ``prev_time``, ``prev_value`` and ``gap_s``.
 
+    Returns ``source_id, obs_time, value, obs_date`` plus those three columns.
     Within a day the previous row comes from a window keyed by station and day.
     The first row of a day takes the last reading of the station's latest
     earlier day with data, found by a window over one row per station-day.
+    Both paths read one shuffle of the readings by station and day, which
+    Spark computes once and reuses, so the feed is scanned once.
     """
+    # Readings without a station form no series; dropping them here keeps both paths' plans identical.
+    base = readings.select("source_id", "obs_time", "value", "obs_date").where(F.col("source_id").isNotNull())
+    base = base.repartition("source_id", "obs_date")
     w = Window.partitionBy("source_id", "obs_date").orderBy("obs_time")
-    steps = readings.withColumn("_lag_t", F.lag("obs_time").over(w)).withColumn("_lag_v", F.lag("value").over(w))
-    day_last = readings.groupBy("source_id", "obs_date").agg(
+    steps = base.withColumn("_lag_t", F.lag("obs_time").over(w)).withColumn("_lag_v", F.lag("value").over(w))
+    day_last = base.groupBy("source_id", "obs_date").agg(
         F.max_by(F.struct(F.col("obs_time").alias("t"), F.col("value").alias("v")), "obs_time").alias("_last")
     )
     carry = day_last.select(
@@ -133,7 +139,10 @@ def with_previous(readings: DataFrame) -> DataFrame:
     steps = steps.join(carry, ["source_id", "obs_date"], "left")
     first = F.col("_lag_t").isNull()
     steps = steps.select(
-        *[c for c in readings.columns],
+        "source_id",
+        "obs_time",
+        "value",
+        "obs_date",
         F.when(first, F.col("_carry.t")).otherwise(F.col("_lag_t")).alias("prev_time"),
         F.when(first, F.col("_carry.v")).otherwise(F.col("_lag_v")).alias("prev_value"),
     )
