@@ -185,7 +185,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, keys: list[str], ma
     current = cut_lineage(_undirected(edges.select(*keys, "a", "b"), keys))
     for _ in range(max_rounds):
         nxt = cut_lineage(_star_step(_star_step(current, keys, large=True), keys, large=False))
-        same = nxt.exceptAll(current).isEmpty() and current.exceptAll(nxt).isEmpty()
+        # Both edge sets are distinct, so they are equal when neither has a pair the other lacks.
+        same = nxt.exceptAll(current).unionByName(current.exceptAll(nxt)).isEmpty()
         current = nxt
         if same:
             break
