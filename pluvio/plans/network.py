@@ -19,12 +19,16 @@ from pluvio.sources.tables import Tables
 class Network:
     """Lazily built DataFrames of one data folder, shared by the network queries."""
 
-    def __init__(self, spark: SparkSession, base):
+    def __init__(self, spark: SparkSession, base, provider_daily: dict[str, DataFrame] | None = None):
         self.t = base if isinstance(base, Tables) else Tables(spark, base)
         self.spark = spark
+        self._provider_daily = provider_daily
 
     @cached_property
     def provider_daily(self) -> dict[str, DataFrame]:
+        """Daily totals per provider with ``source_id``: given ones (e.g. tables written earlier), else computed."""
+        if self._provider_daily is not None:
+            return self._provider_daily
         t = self.t
         return {
             "hads": feeds.hads_daily_totals(self.spark, t).withColumnRenamed("sta_id", "source_id"),
