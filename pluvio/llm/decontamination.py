@@ -11,10 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pluvio.llm.groups import only_rows
 from pluvio.llm.text import filled
+from pluvio.session import cut_lineage
 
 #: A number with its separators, or a word with the mark that ends its sentence.
 PIECE = r"\d+(?:[.,:/]\d+)*|[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+[.!?:]*"
+END_MARKS = ".!?:"
 NUMBER, UNIT, NAME = "<number>", "<unit>", "<name>"
 #: Units of measure and money that may follow a number.
 UNITS = (
@@ -25,43 +28,62 @@ UNITS = (
 MAX_BROADCAST_WINDOWS = 1_000_000
 
 
-def _canonical(pieces: Column) -> Column:
-    """Each piece without its end mark in lower case, or the placeholder of its type.
+def template_words(docs: DataFrame, text_col: str, kept: list[Column]) -> DataFrame:
+    """``kept`` columns with the raw words ``_raw`` of each text and their canonical forms ``_canon``.
 
-    A name is a capitalised word that does not open a sentence.
+    A canonical word is in lower case without its end mark, or the placeholder
+    of its type. A name is a capitalised word that does not open a sentence; words in
+    capitals throughout, and single letters, are none.
     """
-
-    def kind(piece: Column, i: Column) -> Column:
-        before = F.when(i > 0, F.get(pieces, i - 1))
-        after_number = F.coalesce(before < ":", F.lit(False))
-        inside = F.coalesce(~F.substring(before, -1, 1).isin(".", "!", "?", ":"), F.lit(False))
-        low = F.rtrim(F.lower(piece), F.lit(".!?:"))
-        capital = F.substring(piece, 1, 1) != F.substring(low, 1, 1)
+    split = docs.select(*kept, F.regexp_extract_all(filled(text_col), F.lit(PIECE), F.lit(0)).alias("_raw"))
+    low = F.transform("_raw", lambda piece: F.rtrim(F.lower(piece), F.lit(END_MARKS)))
+    lowered = split.select(*split.columns, low.alias("_low"))
+    raw = F.col("_raw")
+
+    def canonical(word: Column, i: Column) -> Column:
+        # Digits and A-Z sort before "[", and a-z between it and the letters outside ASCII.
+        piece, before = F.get(raw, i), F.get(raw, i - 1)
+        capital = (piece < "[") | ((word > "~") & (F.substring(piece, 1, 1) != F.substring(word, 1, 1)))
+        capital = capital & (F.substring(piece, 2, 1) == F.substring(word, 2, 1)) & (F.length(word) > 1)
         return (
-            F.when(piece < ":", F.lit(NUMBER))
-            .when(after_number & low.isin(UNITS), F.lit(UNIT))
-            .when(capital & inside, F.lit(NAME))
-            .otherwise(low)
+            F.when(word < ":", F.lit(NUMBER))
+            .when(capital & (i > 0) & ~F.substring(before, -1, 1).isin(*END_MARKS), F.lit(NAME))
+            .when((i > 0) & (before < ":") & word.isin(UNITS), F.lit(UNIT))
+            .otherwise(word)
         )
 
-    return F.transform(pieces, kind)
+    return lowered.select(*split.columns, F.transform("_low", canonical).alias("_canon"))
 
 
-def template_windows(docs: DataFrame, text_col: str, width: int, kept: list[Column]) -> DataFrame:
-    """``kept`` columns with a row per window: its hash ``_h``, start ``_at`` and the raw words ``_slots`` if it has placeholders."""
-    split = docs.select(*kept, F.regexp_extract_all(filled(text_col), F.lit(PIECE), F.lit(0)).alias("_raw"))
-    canonical = split.withColumn("_canon", _canonical(F.col("_raw")))
-    raw, canon = F.col("_raw"), F.col("_canon")
+def _places(width: int) -> Column:
+    return F.when(F.size("_canon") >= width, F.sequence(F.lit(0), F.size("_canon") - width))
+
+
+def _hash(at: Column, width: int) -> Column:
+    return F.xxhash64(*[F.get(F.col("_canon"), at + k) for k in range(width)])
+
+
+def template_windows(words: DataFrame, width: int) -> DataFrame:
+    """A row per window of canonical words: its hash ``_h`` and start ``_at``, and its raw words ``_slots`` if it has placeholders."""
     marks = F.array(F.lit(NUMBER), F.lit(UNIT), F.lit(NAME))
 
     def window(at: Column) -> Column:
-        own = F.slice(canon, at + 1, F.lit(width))
-        slots = F.when(F.arrays_overlap(own, marks), F.slice(raw, at + 1, F.lit(width)))
-        return F.struct(F.xxhash64(own).alias("_h"), at.alias("_at"), slots.alias("_slots"))
+        slots = F.when(F.arrays_overlap(F.slice("_canon", at + 1, F.lit(width)), marks), F.slice("_raw", at + 1, F.lit(width)))
+        return F.struct(_hash(at, width).alias("_h"), at.alias("_at"), slots.alias("_slots"))
+
+    names = [c for c in words.columns if c not in ("_raw", "_canon")]
+    return words.select(*names, F.inline(F.transform(_places(width), window)))
+
 
-    places = F.when(F.size(canon) >= width, F.sequence(F.lit(0), F.size(canon) - width))
-    names = [c for c in split.columns if c != "_raw"]
-    return canonical.select(*names, F.inline(F.transform(places, window)))
+def _suspects(docs: DataFrame, items: DataFrame, text_col: str, kept: list[Column], width: int, share: float) -> DataFrame:
+    """id and text hash of the documents that hold enough of an item's windows, wherever they stand."""
+    words = template_words(docs, text_col, kept)
+    windows = words.select("_id", "text_hash", F.explode(F.transform(_places(width), lambda at: _hash(at, width))).alias("_h"))
+    item = ["_id", "text_hash", "_item", "_item_text"]
+    found = windows.join(items.select("_item", "_item_text", "_item_at", "_windows", "_h"), "_h").groupBy(*item).agg(
+        F.size(F.collect_set("_item_at")).alias("_n"), F.first("_windows").alias("_windows")
+    )
+    return found.where(F.col("_n") >= F.col("_windows") * share).select("_id", "text_hash").distinct()
 
 
 def find_leaks(
@@ -82,17 +104,20 @@ def find_leaks(
     others). Rows of equal id and text are one document. Documents or items
     that are null, empty or shorter than ``width`` words match nothing; null
     ids are kept as null; empty tables give no rows; other columns are not read.
+
+    Documents that hold enough windows of an item are found first; only these
+    are searched again with the places and raw words of their windows.
     """
-    items = template_windows(
-        benchmark, item_text_col, width, [F.col(item_col).alias("_item"), F.xxhash64(F.col(item_text_col)).alias("_item_text")]
-    ).distinct()
+    item_key = [F.col(item_col).alias("_item"), F.xxhash64(F.col(item_text_col)).alias("_item_text")]
+    items = template_windows(template_words(benchmark, item_text_col, item_key), width).distinct()
     items = items.select("_item", "_item_text", "_h", F.col("_at").alias("_item_at"), F.col("_slots").alias("_item_slots"))
     lengths = items.groupBy("_item", "_item_text").agg(F.count("*").alias("_windows"))
     items = items.join(lengths.select(F.col("_item_text"), "_windows").distinct(), "_item_text")
     if items.count() <= MAX_BROADCAST_WINDOWS:
         items = F.broadcast(items)
-    text_hash = F.xxhash64(filled(text_col)).alias("text_hash")
-    found = template_windows(docs, text_col, width, [F.col(id_col).alias("_id"), text_hash]).join(items, "_h")
+    key = [F.col(id_col).alias("_id"), F.xxhash64(filled(text_col)).alias("text_hash")]
+    suspects = cut_lineage(_suspects(docs, items, text_col, key, width, share)).withColumnRenamed("_id", id_col)
+    found = template_windows(template_words(only_rows(docs, suspects, id_col, text_col), text_col, key), width).join(items, "_h")
     item = ["_id", "text_hash", "_item", "_item_text"]
     aligned = found.withColumn("_shift", F.col("_at") - F.col("_item_at"))
     pairs = F.arrays_zip(F.col("_item_slots").alias("was"), F.col("_slots").alias("now"))
@@ -101,7 +126,7 @@ def find_leaks(
         F.array_distinct(F.flatten(F.collect_set(pairs))).alias("_pairs"),
         F.first("_windows").alias("_windows"),
     )
-    plain = F.transform("_pairs", lambda p: F.struct(F.rtrim(p["was"], F.lit(".!?:")).alias("was"), F.rtrim(p["now"], F.lit(".!?:")).alias("now")))
+    plain = F.transform("_pairs", lambda p: F.struct(F.rtrim(p["was"], F.lit(END_MARKS)).alias("was"), F.rtrim(p["now"], F.lit(END_MARKS)).alias("now")))
     runs = runs.withColumn("_pairs", F.array_distinct(plain))
     one_value_each = F.size(F.array_distinct(F.col("_pairs.was"))) == F.size("_pairs")
     leaks = runs.where(one_value_each).groupBy(*item).agg(
