@@ -148,7 +148,9 @@ def _features(texts: pa.Array) -> pa.Array:
 
 
 def train_line_model(
-    labelled: DataFrame,
+    docs: DataFrame,
+    labels: DataFrame,
+    id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "quality",
     rows_per_label: int = 1500,
@@ -156,24 +158,28 @@ def train_line_model(
     steps: int = 300,
     seed: int = 0,
 ) -> LineModel:
-    """Fits the field to about ``rows_per_label`` texts of each label, 1 for good and 0 for bad.
+    """Fits the field to about ``rows_per_label`` labelled texts of each label, 1 for good and 0 for bad.
 
-    Every line of a labelled text carries the text's label. The sample is
-    drawn by a hash of the text, so reruns agree; texts above ``max_bytes`` are
-    not used for fitting. Rows without text or label are not used; without any,
-    every line is as likely good as bad.
+    ``labels`` has id_col and label_col. The sample is drawn from it by a hash
+    of the id, so reruns agree, and is small enough to meet the documents where
+    they are. Every line of a text carries the text's label. Texts above
+    ``max_bytes`` and null texts, ids and labels are not used for fitting;
+    without any text, every line is as likely good as bad.
     """
-    known = labelled.where(
-        F.col(text_col).isNotNull() & F.col(label_col).isin(0, 1) & (F.octet_length(text_col) <= max_bytes)
-    ).select(F.col(text_col).alias("_text"), F.col(label_col).cast("int").alias("_label"))
+    known = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isin(0, 1)).select(
+        F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("_label")
+    )
     counts = {r["_label"]: r["count"] for r in known.groupBy("_label").count().collect()}
     width = 3 * FEATURES
     if not counts:
         return LineModel(np.zeros(width), 0.0)
     shares = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, rows_per_label / n))])
-    drawn = known.where(unit_interval(F.col("_text"), F.lit(seed)) < shares[F.col("_label")])
-    table = drawn.select("_label", F.xxhash64("_text").alias("_order"), _features(_broken("_text")).alias("f")).toArrow()
+    sample = F.broadcast(known.where(unit_interval(F.col("_id"), F.lit(seed)) < shares[F.col("_label")]))
+    texts = docs.where(F.octet_length(text_col) <= max_bytes).select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
+    table = texts.join(sample, "_id").select("_label", F.xxhash64("_text").alias("_order"), _features(_broken("_text")).alias("f")).toArrow()
     rows = sorted(table.select(["_order", "_label", "f"]).to_pylist(), key=lambda r: (r["_order"], r["_label"]))
+    if not rows:
+        return LineModel(np.zeros(width), 0.0)
     features = np.frombuffer(b"".join(r["f"]["features"] for r in rows), "<f4").reshape(-1, width).astype(float)
     lines = np.array([r["f"]["lines"] for r in rows])
     label = np.array([r["_label"] for r in rows], float)

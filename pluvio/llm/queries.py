@@ -87,8 +87,7 @@ LEAST_QUALITY = 0.3
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> LineModel:
     """Learns from the labelled documents whose id's checksum is not divisible by 5."""
-    known = labels.where(F.col("quality").isNotNull()).select("doc_id", "quality")
-    return train_line_model(docs.select("doc_id", "text").where(_remainder(5) != 0).join(known, "doc_id"))
+    return train_line_model(docs, labels.where(_remainder(5) != 0))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
