@@ -81,7 +81,6 @@ def _edged(text_col: str) -> Column:
     return F.concat(F.lit(" "), filled(text_col))
 
 
-@F.arrow_udf("struct<bucket:array<int>,share:array<float>>")
 def _bag(texts: pa.Array) -> pa.Array:
     """The subword buckets of each text and their shares."""
     data, starts = text_bytes(texts)
@@ -123,7 +122,8 @@ def train_language_model(
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0), 1.0, 1.0)
     shares = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, rows_per_language / n))])
     drawn = known.where(unit_interval(F.col("_text"), F.lit(seed)) < shares[F.col("_label")])
-    table = drawn.select("_label", _bag(_edged("_text")).alias("bag"), F.xxhash64("_text").alias("_order")).toArrow()
+    bag = F.arrow_udf(_bag, "struct<bucket:array<int>,share:array<float>>")
+    table = drawn.select("_label", bag(_edged("_text")).alias("bag"), F.xxhash64("_text").alias("_order")).toArrow()
     rows = sorted(zip(table["_order"].to_pylist(), table["_label"].to_pylist(), range(table.num_rows)))
     bags = table["bag"].combine_chunks()
     fields = [bags.field(i) for i in range(2)]

@@ -139,7 +139,6 @@ def _broken(text_col: str) -> Column:
     return F.concat(F.lit("\n"), filled(text_col))
 
 
-@F.arrow_udf("struct<features:binary,lines:int>")
 def _features(texts: pa.Array) -> pa.Array:
     features, _, lines = line_features(texts)
     ends = np.cumsum(lines)
@@ -176,7 +175,8 @@ def train_line_model(
     shares = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, rows_per_label / n))])
     sample = F.broadcast(known.where(unit_interval(F.col("_id"), F.lit(seed)) < shares[F.col("_label")]))
     texts = docs.where(F.octet_length(text_col) <= max_bytes).select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
-    table = texts.join(sample, "_id").select("_label", F.xxhash64("_text").alias("_order"), _features(_broken("_text")).alias("f")).toArrow()
+    of_lines = F.arrow_udf(_features, "struct<features:binary,lines:int>")
+    table = texts.join(sample, "_id").select("_label", F.xxhash64("_text").alias("_order"), of_lines(_broken("_text")).alias("f")).toArrow()
     rows = sorted(table.select(["_order", "_label", "f"]).to_pylist(), key=lambda r: (r["_order"], r["_label"]))
     if not rows:
         return LineModel(np.zeros(width), 0.0)
