@@ -139,3 +139,10 @@ def quality_label(r2) -> Column:
 def round_half_even_pct(num, den) -> Column:
     """``round(num / den, 3) * 100`` with halves to even; NULL when ``den`` is 0."""
     return F.bround(F.try_divide(_col(num).cast("double"), _col(den).cast("double")), 3) * 100
+
+
+def correlation(x, y) -> F.Column:
+    """Pearson correlation as an aggregate; NULL when either side is constant, where the built-in raises an error."""
+    x, y = (F.col(c) if isinstance(c, str) else c for c in (x, y))
+    both = x.isNotNull() & y.isNotNull()
+    return F.try_divide(F.covar_pop(x, y), F.stddev_pop(F.when(both, x)) * F.stddev_pop(F.when(both, y)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pluvio.functions.columns import round_half_even_pct
+from pluvio.functions.columns import correlation, round_half_even_pct
 
 MAX_DONORS = 3
 # Donor gates: rank correlation, shared days and normal-ratio bounds.
@@ -119,7 +119,7 @@ def donor_statistics(
     shared = average_ranks(average_ranks(shared, key, "vt", "rt"), key, "vd", "rd")
     stats = shared.groupBy(*key).agg(
         F.count("*").alias("n_shared"),
-        F.corr("rt", "rd").alias("_corr"),
+        correlation("rt", "rd").alias("_corr"),
         F.stddev_pop("vt").alias("_st"),
         F.stddev_pop("vd").alias("_sd"),
         F.avg("vt").alias("_mt"),

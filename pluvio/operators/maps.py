@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pluvio.functions.columns import quality_label
+from pluvio.functions.columns import correlation, quality_label
 
 MAP_KEYS = ["month", "region", "candidate"]
 LAYERS = ["mm", "slope_deg", "roughness", "tri", "curvature"]
@@ -44,7 +44,7 @@ def _trend(prefix: str, col: str, cond: F.Column) -> list[F.Column]:
     y = F.when(cond, F.col(col))
     x = F.when(cond & F.col(col).isNotNull(), F.col("dist_m"))
     n = F.count(F.when(cond & F.col(col).isNotNull(), 1))
-    r = F.corr(x, y)
+    r = correlation(x, y)
     r2 = r * r
     adj = F.lit(1.0) - (F.lit(1.0) - r2) * (n - 1) / (n - 2)
     t = F.abs(r) * F.sqrt((n - 2) / F.greatest(F.lit(1e-300), F.lit(1.0) - r2))
@@ -82,7 +82,7 @@ def rule_classifier(features: DataFrame, threshold: float = 0.5) -> DataFrame:
     overall; negative rain makes a map unusable. ``p_ugly`` is a logistic of the
     near/all mean-slope ratio, raised to at least 0.6 when any cell is negative.
     """
-    ratio = F.coalesce(F.col("near_slope_deg_mean") / F.col("all_slope_deg_mean"), F.lit(1.0))
+    ratio = F.coalesce(F.try_divide("near_slope_deg_mean", "all_slope_deg_mean"), F.lit(1.0))
     p = F.lit(1.0) / (F.lit(1.0) + F.exp(-6.0 * (ratio - 1.5)))
     p = F.when(F.col("any_negative"), F.greatest(p, F.lit(0.6))).otherwise(p)
     return features.select(*MAP_KEYS, p.alias("p_ugly")).withColumn(
@@ -123,19 +123,22 @@ def map_validation(cells: DataFrame, loo: DataFrame, classes: DataFrame) -> Data
 
 
 def _rescaled(err: str) -> F.Column:
-    return F.lit(100.0) - F.lit(100.0) * F.bround(F.col(err), 0) / F.bround(F.col("grid_max"), 0)
+    """NULL for a map that peaks under half a millimetre."""
+    return F.lit(100.0) - F.try_divide(F.lit(100.0) * F.bround(F.col(err), 0), F.bround(F.col("grid_max"), 0))
 
 
 def scored(validation: DataFrame) -> DataFrame:
-    """The median of four 0-100 scores: R², classifier confidence, MAE and RMSE against the grid maximum."""
+    """The median of up to four 0-100 scores: R², classifier confidence, MAE and RMSE against the grid maximum."""
     parts = F.array(
         F.lit(100.0) * F.bround(F.col("r2_rf"), 2),
         F.lit(100.0) * F.bround(F.lit(1.0) - F.col("p_ugly"), 2),
         _rescaled("mae_rf"),
         _rescaled("rmse_rf"),
     )
-    s = F.array_sort(F.transform(parts, lambda x: F.coalesce(x, F.lit(float("-inf")))))
-    return validation.withColumn("score", (F.element_at(s, 2) + F.element_at(s, 3)) / 2)
+    present = F.array_sort(F.array_compact(parts))
+    n = F.size(present)
+    middle = [F.get(present, F.floor(i / 2).cast("int")) for i in (n - 1, n)]
+    return validation.withColumn("score", (middle[0] + middle[1]) / 2)
 
 
 def _tie_order(fallback: bool) -> list[F.Column]:

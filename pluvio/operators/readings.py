@@ -42,8 +42,9 @@ def usable_hads(feed: DataFrame) -> DataFrame:
 
 
 def mesonet_amount(value) -> F.Column:
-    """Five-minute amount parsed from text; NULL for blanks, 'NA' and other text."""
-    return F.expr(f"try_cast(trim({value}) as double)")
+    """Five-minute amount parsed from plain or exponent decimals; NULL for blanks, 'NA', 'NaN' and other text."""
+    text = F.trim(value)
+    return F.when(text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), text.try_cast("double"))
 
 
 def usable_mesonet(feed: DataFrame) -> DataFrame:

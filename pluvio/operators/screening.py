@@ -88,7 +88,6 @@ def screen(
     scorer: Callable[[DataFrame], DataFrame],
     min_stations: int = MIN_STATIONS,
     k: int = K_NEIGHBOURS,
-    max_rounds: int = 200,
 ) -> tuple[DataFrame, DataFrame]:
     """Iterative per region-day removal of the most suspect flagged station.
 
@@ -96,11 +95,13 @@ def screen(
     higher scores are more suspect. Round 1 scores every group of at least
     ``min_stations``; a round removes the top-scored station if flagged, and the
     group goes on while another station was flagged, except that from round 2
-    it stops once ``min_stations`` or fewer remain.
+    it stops once ``min_stations`` or fewer remain. Every round removes a
+    station of each group that goes on, so the rounds end by themselves.
 
     Returns ``(result, stopped)``: one row per starting station-day with
     ``status`` ('removed', 'kept', 'unscored'), last ``score`` and ``flagged``,
-    and ``removed_round``; and the region-days still unsettled at ``max_rounds``.
+    and ``removed_round``; and the region-days that ended with flagged stations
+    because the most suspect one was not flagged.
     """
     keys = ["region", "obs_date"]
     points = cut_lineage(points)
@@ -108,11 +109,10 @@ def screen(
     active = cut_lineage(points.join(sizes.where(F.col("_n0") >= min_stations), keys, "left_semi"))
     scored_parts: list[DataFrame] = []
     removed_parts: list[DataFrame] = []
+    stuck_parts: list[DataFrame] = []
     rnd = 0
     while not active.isEmpty():
         rnd += 1
-        if rnd > max_rounds:
-            break
         feats = neighbour_features(active, k)
         scored = cut_lineage(scorer(feats).select(*keys, "skn", "score", "flagged").withColumn("round", F.lit(rnd)))
         scored_parts.append(scored)
@@ -127,8 +127,11 @@ def screen(
         go_on = per_group.join(left, keys).where(
             (F.col("_flags") >= 2) & (F.lit(rnd == 1) | (F.col("_left") > min_stations))
         )
-        active = cut_lineage(remaining.join(go_on.select(*keys), keys, "left_semi"))
-    stopped = active.select(*keys).distinct()
+        stuck_parts.append(go_on.join(removed, keys, "left_anti").select(*keys))
+        active = cut_lineage(remaining.join(go_on.join(removed, keys, "left_semi"), keys, "left_semi"))
+    stopped = points.select(*keys).limit(0)
+    for s in stuck_parts:
+        stopped = stopped.unionByName(s)
     spark = points.sparkSession
     empty_scored = spark.createDataFrame([], "region string, obs_date date, skn string, score double, flagged boolean, round int")
     empty_removed = spark.createDataFrame([], "region string, obs_date date, skn string, removed_round int")

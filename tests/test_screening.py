@@ -25,6 +25,13 @@ def flag_all(feats):
     return feats.withColumn("score", F.lit(1.0) + F.col("season_pct")).withColumn("flagged", F.lit(True))
 
 
+def test_group_ends_when_its_most_suspect_station_is_not_flagged(spark):
+    _, pts = _points(spark, 13)
+    top = F.col("skn") == "s00"
+    res, stopped = SC.screen(pts, lambda f: f.withColumn("score", F.when(top, 2.0).otherwise(1.0)).withColumn("flagged", ~top))
+    assert stopped.count() == 1 and res.where("status = 'removed'").count() == 0
+
+
 def test_twelve_stations_all_flagged_remove_two(spark):
     _, pts = _points(spark, 12)
     res, stopped = SC.screen(pts, flag_all)
