@@ -65,7 +65,9 @@ def surface_features(layers: DataFrame) -> DataFrame:
     min, max, mean, median, SD and variance of the five layers, and for each
     terrain layer its correlation, adjusted R² and slope significance against distance.
     """
-    keep = F.col("slope_deg").isNotNull()
+    keep = F.lit(True)
+    for layer in TERRAIN:
+        keep = keep & F.col(layer).isNotNull()
     aggs = [F.max((F.col("mm") < 0).cast("int")).cast("boolean").alias("any_negative")]
     for prefix, cond in (("all", keep), ("near", keep & F.col("near"))):
         for layer in LAYERS:
