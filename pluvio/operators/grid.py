@@ -139,7 +139,3 @@ def mosaic(layers: DataFrame, spec: GridSpec, keys: list[str] | None = None, val
     )
     cell_id = (F.col("cell_row").cast("long") * F.lit(spec.ncol) + F.col("cell_col")).alias("cell_id")
     return g.select(*keys, "cell_row", "cell_col", cell_id, "value", "n_regions")
-
-
-def metres_per_degree_lon(lat_deg: float) -> float:
-    return M_PER_DEG_LON * math.cos(math.radians(lat_deg))

@@ -8,6 +8,7 @@ broadcasts it when its measured size is small and shuffles otherwise.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -68,13 +69,15 @@ def merge_by_priority(mapped_cands: DataFrame, order=PROVIDER_PRIORITY) -> DataF
     )
 
 
+def unknown_days(cands: DataFrame, xwalk: DataFrame) -> DataFrame:
+    """The days on which each provider id that the station table lacks reported."""
+    known = xwalk.select("provider", "source_id").distinct()
+    return cands.join(known, ["provider", "source_id"], "left_anti").select("provider", "source_id", "obs_date").distinct()
+
+
 def unknown_ids(cands: DataFrame, xwalk: DataFrame, previous: DataFrame | None = None) -> DataFrame:
     """Provider ids that report but are absent from the station table, with their latest date."""
-    known = xwalk.select("provider", "source_id").distinct()
-    unknown = cands.join(known, ["provider", "source_id"], "left_anti")
-    reg = unknown.groupBy("provider", "source_id").agg(
-        F.max("obs_date").alias("last_date"), F.countDistinct("obs_date").alias("n_days")
-    )
+    reg = register(unknown_days(cands, xwalk))
     if previous is not None:
         reg = (
             reg.unionByName(previous.select("provider", "source_id", "last_date", "n_days"))
@@ -84,6 +87,11 @@ def unknown_ids(cands: DataFrame, xwalk: DataFrame, previous: DataFrame | None =
     return reg
 
 
+def register(days: DataFrame) -> DataFrame:
+    """Latest date and number of days per unknown id; one row per id and day goes in."""
+    return days.groupBy("provider", "source_id").agg(F.max("obs_date").alias("last_date"), F.count("obs_date").alias("n_days"))
+
+
 def source_counts(mapped_cands: DataFrame, merged: DataFrame, order=PROVIDER_PRIORITY) -> DataFrame:
     """Stations per provider and day before and after the merge, with SUBTOTAL and TOTAL rows."""
     before = mapped_cands.groupBy("obs_date", "provider").agg(F.countDistinct("skn").alias("station_count"))
@@ -111,6 +119,12 @@ def source_counts(mapped_cands: DataFrame, merged: DataFrame, order=PROVIDER_PRI
     return per.unionByName(sub).unionByName(tot)
 
 
+def latest(*states: DataFrame) -> DataFrame:
+    """The latest date per station over several last-seen states."""
+    rows = [s.select("skn", "last_rf_date") for s in states]
+    return reduce(DataFrame.union, rows).groupBy("skn").agg(F.max("last_rf_date").alias("last_rf_date"))
+
+
 def last_seen(merged: DataFrame, previous: DataFrame, stations: DataFrame) -> DataFrame:
     """Latest date with a raw value per station, merged with earlier state and metadata."""
     new = merged.groupBy("skn").agg(F.max("obs_date").alias("new_date"))

@@ -348,3 +348,10 @@ def late_rows(rows: DataFrame, lateness_s: int = DAY_S) -> DataFrame:
     rows = rows.withColumn("obs_date", local_day("obs_time"))
     delay = F.unix_seconds("received_at") - day_close_seconds("obs_date")
     return rows.withColumn("delay_s", delay).withColumn("late", F.col("delay_s") > lateness_s)
+
+
+def on_time(feed: DataFrame, time: str, lateness_s: int = DAY_S) -> DataFrame:
+    """A feed as it stood before its late rows arrived."""
+    columns = [F.col(c) for c in feed.columns]
+    rows = late_rows(feed.withColumn("obs_time", F.col(time)), lateness_s)
+    return rows.where(~F.coalesce("late", F.lit(False))).select(*columns)

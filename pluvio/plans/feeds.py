@@ -217,6 +217,14 @@ def dedupe_feed_readings(spark: SparkSession, base) -> DataFrame:
     )
 
 
+def decimal_text(number: str) -> F.Column:
+    """A number as plain decimal text, such as 12.0 or 0.0005."""
+    n = F.col(number)
+    usual = (n == 0) | F.abs(n).between(1e-3, 9_999_999)
+    plain = F.regexp_replace(F.format_string("%.12f", n), r"(\.\d+?)0+$", "$1")
+    return F.when(n.isNotNull(), F.when(usual, n.cast("string")).otherwise(plain))
+
+
 def classified_feed_rows(t: Tables) -> DataFrame:
     """Every row of the five feeds in one shape, with ``pre``: the first reason to reject it
     before de-duplication (other_variable, flagged, null_value), NULL for a usable row.
@@ -226,15 +234,18 @@ def classified_feed_rows(t: Tables) -> DataFrame:
     received copy is kept and the others are duplicates.
     """
     hads = t["hads_feed"]
+    none = F.lit(None)
     h = hads.select(
         F.lit("hads").alias("provider"),
         F.col("sta_id").alias("source_id"),
         F.trim("var").alias("variable"),
+        F.col("var").alias("stored_variable"),
         "obs_time",
         local_day("obs_time").alias("obs_date"),
+        none.cast("int").alias("hour_ending"),
         "received_at",
         F.col("value").alias("num"),
-        F.col("value").cast("string").alias("value"),
+        decimal_text("value").alias("value"),
         F.when(F.trim("var") != R.HADS_PRECIP_VAR, "other_variable")
         .when(~(F.col("random").isNull() | (F.trim("random") == "")), "flagged")
         .when(F.col("value").isNull(), "null_value")
@@ -245,8 +256,10 @@ def classified_feed_rows(t: Tables) -> DataFrame:
         F.lit("synoptic").alias("provider"),
         F.col("station_id").alias("source_id"),
         F.trim("var").alias("variable"),
+        F.col("var").alias("stored_variable"),
         F.col("date_time").alias("obs_time"),
         local_day("date_time").alias("obs_date"),
+        none.cast("int").alias("hour_ending"),
         "received_at",
         meso_num.alias("num"),
         F.col("value"),
@@ -256,11 +269,13 @@ def classified_feed_rows(t: Tables) -> DataFrame:
         F.lit("madis").alias("provider"),
         F.col("station_id").alias("source_id"),
         F.col("varname").alias("variable"),
+        F.col("varname").alias("stored_variable"),
         "obs_time",
         local_day("obs_time").alias("obs_date"),
-        F.lit(None).cast("timestamp").alias("received_at"),
+        none.cast("int").alias("hour_ending"),
+        none.cast("timestamp").alias("received_at"),
         F.col("value").alias("num"),
-        F.col("value").cast("string").alias("value"),
+        decimal_text("value").alias("value"),
         F.when(~F.col("varname").isin(*R.MADIS_PRECIP_VARS), "other_variable")
         .when(F.col("value").isNull(), "null_value")
         .alias("pre"),
@@ -268,29 +283,33 @@ def classified_feed_rows(t: Tables) -> DataFrame:
     n = t["nws_hourly"].select(
         F.lit("nws").alias("provider"),
         F.col("nwsli").alias("source_id"),
-        F.concat(F.lit("hour "), F.col("hour_ending").cast("string")).alias("variable"),
-        F.lit(None).cast("timestamp").alias("obs_time"),
+        none.cast("string").alias("variable"),
+        none.cast("string").alias("stored_variable"),
+        none.cast("timestamp").alias("obs_time"),
         "obs_date",
-        F.lit(None).cast("timestamp").alias("received_at"),
+        "hour_ending",
+        none.cast("timestamp").alias("received_at"),
         F.col("prec_mm_1hr").alias("num"),
-        F.col("prec_mm_1hr").cast("string").alias("value"),
+        decimal_text("prec_mm_1hr").alias("value"),
         F.when(F.col("prec_mm_1hr").isNull(), "null_value").alias("pre"),
     )
     s = t["scan_daily"].select(
         F.lit("scan").alias("provider"),
         F.col("scan_id").alias("source_id"),
-        F.lit("rf_mm").alias("variable"),
-        F.lit(None).cast("timestamp").alias("obs_time"),
+        none.cast("string").alias("variable"),
+        none.cast("string").alias("stored_variable"),
+        none.cast("timestamp").alias("obs_time"),
         "obs_date",
-        F.lit(None).cast("timestamp").alias("received_at"),
+        none.cast("int").alias("hour_ending"),
+        none.cast("timestamp").alias("received_at"),
         F.col("rf_mm").alias("num"),
-        F.col("rf_mm").cast("string").alias("value"),
+        decimal_text("rf_mm").alias("value"),
         F.when(F.col("rf_mm").isNull(), "null_value").alias("pre"),
     )
     return h.unionByName(m).unionByName(d).unionByName(n).unionByName(s)
 
 
-READING_KEY = ["provider", "source_id", "variable", "obs_time", "obs_date"]
+READING_KEY = ["provider", "source_id", "variable", "obs_time", "obs_date", "hour_ending"]
 
 
 def classified_counts(t: Tables) -> DataFrame:
@@ -321,7 +340,7 @@ def feed_validation_report(spark: SparkSession, base) -> DataFrame:
 
 
 def quarantine_rows(spark: SparkSession, base) -> DataFrame:
-    """The rejected rows themselves, with their reason, for the quarantine table.
+    """The rejected rows as received, with their reason, for the quarantine table.
 
     Duplicates are found without gathering a reading's copies in one task:
     copies are first counted per distinct content (combined map-side), the
@@ -329,11 +348,11 @@ def quarantine_rows(spark: SparkSession, base) -> DataFrame:
     contributes its count, less one for the kept copy, as duplicate rows.
     """
     rows = classified_feed_rows(_t(spark, base))
-    cols = ["provider", "source_id", "variable", "obs_time", "obs_date", "received_at", "value"]
+    cols = ["provider", "source_id", F.col("stored_variable").alias("variable"), "obs_time", "obs_date", "hour_ending", "value"]
     rejected = rows.where(F.col("pre").isNotNull()).select(*cols, F.col("pre").alias("reason"))
     usable = rows.where(F.col("pre").isNull())
-    content = usable.groupBy(*READING_KEY, "received_at", "num", "value").agg(F.count("*").alias("_c"))
-    kept = usable.groupBy(*READING_KEY).agg(F.min(F.struct("received_at", "num", "value")).alias("_k"))
+    content = usable.groupBy(*READING_KEY, "stored_variable", "received_at", "num", "value").agg(F.count("*").alias("_c"))
+    kept = usable.groupBy(*READING_KEY).agg(F.min(F.struct("received_at", "num", "value", "stored_variable")).alias("_k"))
     kept = kept.select(*[F.col(c).alias(f"_{c}") for c in READING_KEY], "_k")
     # Daily-total feeds have no observation time: the key may hold NULLs, so the join is null-safe.
     same_key = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in READING_KEY]
@@ -341,6 +360,7 @@ def quarantine_rows(spark: SparkSession, base) -> DataFrame:
         F.col("received_at").eqNullSafe(F.col("_k.received_at"))
         & F.col("num").eqNullSafe(F.col("_k.num"))
         & F.col("value").eqNullSafe(F.col("_k.value"))
+        & F.col("stored_variable").eqNullSafe(F.col("_k.stored_variable"))
     )
     extra = content.join(kept, same_key).withColumn("_d", F.col("_c") - F.when(is_kept, 1).otherwise(0))
     repeat = F.array_repeat(F.lit("duplicate"), F.col("_d").cast("int"))

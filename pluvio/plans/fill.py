@@ -24,8 +24,8 @@ DONOR_CANDIDATES = 10
 class Monthly(Network):
     """Network views plus the calendar, fill and totals of a set of months."""
 
-    def __init__(self, spark: SparkSession, base, months=DEFAULT_MONTHS, as_of=None, dry_below=None):
-        super().__init__(spark, base)
+    def __init__(self, spark: SparkSession, base, months=DEFAULT_MONTHS, as_of=None, dry_below=None, provider_daily=None):
+        super().__init__(spark, base, provider_daily)
         self.bounds = N.month_bounds(list(months), as_of)
         self.dry_below = dry_below
         self._filled = None
@@ -34,26 +34,32 @@ class Monthly(Network):
         """Calendar rows carrying the merged (uncapped) value."""
         return N.station_calendar(self.merged, self.state, self.bounds)
 
+    @property
+    def values(self) -> DataFrame:
+        """The daily values that are filled and that donate: all within range."""
+        return self.capped
+
     def calendar(self) -> DataFrame:
-        """Calendar rows carrying the range-capped value, the input of gap filling."""
-        return N.station_calendar(self.capped, self.state, self.bounds, reported=self.merged)
+        """Calendar rows carrying the value to keep, or a gap to fill."""
+        return N.station_calendar(self.values, self.state, self.bounds, reported=self.merged)
 
     def filled(self) -> DataFrame:
         """The filled month table, stored once per job."""
         if self._filled is None:
             self._filled = cut_lineage(
-                G.fill_gaps(self.calendar(), self.t["gap_donors"], self.capped, dry_below=self.dry_below)
+                G.fill_gaps(self.calendar(), self.t["gap_donors"], self.values, dry_below=self.dry_below)
             )
         return self._filled
 
     def totals(self) -> DataFrame:
         return M.monthly_totals(self.filled())
 
-    def region_files(self) -> DataFrame:
+    def region_files(self, totals: DataFrame | None = None) -> DataFrame:
+        """Monthly totals (default: this job's) with region and station metadata."""
         regions = self.regions.where(F.col("region").isNotNull()).select("skn", "region")
         meta = self.stations.select("skn", "station_name", "lat", "lon")
         return (
-            self.totals()
+            (self.totals() if totals is None else totals)
             .join(regions, "skn")
             .join(meta, "skn", "left")
             .select("region", "skn", "month", "station_name", "lat", "lon", "rf_mm")

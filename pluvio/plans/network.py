@@ -8,13 +8,17 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pluvio.functions.columns import data_version
+from pluvio.functions.columns import DAY_S, data_version
 from pluvio.operators import network as N
+from pluvio.operators import readings as R
 from pluvio.plans import feeds
 from pluvio.session import cut_lineage
 from pluvio.sources import sinks
 from pluvio.sources.tables import Tables
 
+#: Amounts that differ by no more than this are the same.
+REVISION_MM = 0.001
+
 
 class Network:
     """Lazily built DataFrames of one data folder, shared by the network queries."""
@@ -98,6 +102,29 @@ def daily_station_merge(spark: SparkSession, base) -> DataFrame:
     return Network(spark, base).merged
 
 
+def late_data_revisions(spark: SparkSession, base, lateness_s: int = DAY_S) -> DataFrame:
+    """Station-days whose merged value changes once late readings are in: the first value against the final one."""
+    t = base if isinstance(base, Tables) else Tables(spark, base)
+    on_time = t.replaced(
+        hads_feed=R.on_time(t["hads_feed"], "obs_time", lateness_s), mesonet_feed=R.on_time(t["mesonet_feed"], "date_time", lateness_s)
+    )
+    sides = [
+        Network(spark, tables).merged.select("skn", "obs_date", F.struct("rf_mm", "provider", "source_id").alias(side))
+        for side, tables in (("first", on_time), ("final", t))
+    ]
+    differs = (
+        (F.abs(F.col("first.rf_mm") - F.col("final.rf_mm")) > REVISION_MM)
+        | (F.col("first.provider") != F.col("final.provider"))
+        | (F.col("first.source_id") != F.col("final.source_id"))
+    )
+    change = F.when(F.col("first").isNull(), "added").when(F.col("final").isNull(), "removed").when(differs, "changed")
+    both = sides[0].join(sides[1], ["skn", "obs_date"], "full").withColumn("change", change).where("change is not null")
+    return both.select(
+        "skn", "obs_date", "change", F.col("first.rf_mm").alias("first_mm"), F.col("final.rf_mm").alias("final_mm"),
+        F.col("first.provider").alias("first_provider"), F.col("final.provider").alias("final_provider"),
+    )
+
+
 def unknown_station_register(spark: SparkSession, base, previous: DataFrame | None = None) -> DataFrame:
     """Provider ids reporting daily totals but missing from the station table."""
     net = Network(spark, base)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,12 +24,29 @@ NEAR_STATION_M = 1000.0
 
 
 class Spatial(Monthly):
-    """Monthly views plus station cells and per-day reporting points."""
+    """Monthly views plus station cells and per-day reporting points.
 
-    def __init__(self, *args, **kwargs):
+    With ``screened`` the values that outlier screening removes become gaps
+    before filling, so they reach neither totals nor maps, and never donate.
+    """
+
+    def __init__(self, *args, screened: bool = False, **kwargs):
         super().__init__(*args, **kwargs)
+        self.screened = screened
         self._kpoints: dict = {}
 
+    @cached_property
+    def removed(self) -> DataFrame:
+        """Station-days of the job's months that the percentile rule removes."""
+        months = [first for first, _ in self.bounds]
+        points = self._located(self.reporting().where(F.trunc("obs_date", "month").isin(months)))
+        result, _ = SC.screen(points, SC.rule_scorer())
+        return cut_lineage(result.where("status = 'removed'").select("skn", "obs_date"))
+
+    @cached_property
+    def values(self) -> DataFrame:
+        return self.capped.join(self.removed, ["skn", "obs_date"], "left_anti") if self.screened else self.capped
+
     @cached_property
     def spec(self) -> GR.GridSpec:
         return self.t.grid_spec
@@ -43,10 +61,12 @@ class Spatial(Monthly):
     @cached_property
     def points(self) -> DataFrame:
         """Reporting station-days with coordinates and climatological percentiles, stored once."""
-        rep = self.reporting().join(self.stations.select("skn", "lat", "lon"), "skn")
+        return cut_lineage(self._located(self.reporting()))
+
+    def _located(self, reporting: DataFrame) -> DataFrame:
+        rep = reporting.join(self.stations.select("skn", "lat", "lon"), "skn")
         rep = rep.join(self.station_cells.select("skn", *GRID_PARAMS), "skn", "left")
-        rep = SC.with_percentiles(rep).select("region", "obs_date", "skn", "lat", "lon", "rf_mm", "ann_pct", "season_pct")
-        return cut_lineage(rep)
+        return SC.with_percentiles(rep).select("region", "obs_date", "skn", "lat", "lon", "rf_mm", "ann_pct", "season_pct")
 
     def reporting_points(self) -> DataFrame:
         return self.points
@@ -120,7 +140,8 @@ def neighbour_features(spark: SparkSession, base, k: int = SC.K_NEIGHBOURS) -> D
 
 
 def rule_screening(spark: SparkSession, base, threshold: float = 0.5) -> tuple[DataFrame, DataFrame]:
-    return SC.screen(Spatial(spark, base).reporting_points(), SC.rule_scorer(threshold))
+    job = base if isinstance(base, Spatial) else Spatial(spark, base)
+    return SC.screen(job.reporting_points(), SC.rule_scorer(threshold))
 
 
 def screen_outliers_with_rule(spark: SparkSession, base, threshold: float = 0.5) -> DataFrame:
@@ -130,8 +151,11 @@ def screen_outliers_with_rule(spark: SparkSession, base, threshold: float = 0.5)
 
 def screening_summary(spark: SparkSession, base, threshold: float = 0.5) -> DataFrame:
     """Per day: raw, kept and removed station counts of the rule screening, and the removed share."""
-    res = screen_outliers_with_rule(spark, base, threshold)
-    g = res.groupBy("obs_date").agg(
+    return screening_counts(screen_outliers_with_rule(spark, base, threshold))
+
+
+def screening_counts(result: DataFrame) -> DataFrame:
+    g = result.groupBy("obs_date").agg(
         F.count("*").alias("raw_stations"), F.count_if(F.col("status") == "removed").alias("removed")
     )
     return g.select(
@@ -143,6 +167,65 @@ def screening_summary(spark: SparkSession, base, threshold: float = 0.5) -> Data
     )
 
 
+def month_end_totals(spark: SparkSession, base, months=DEFAULT_MONTHS) -> DataFrame:
+    """Monthly rain per station after outliers became gaps and gaps were filled."""
+    return screened_totals(Spatial(spark, base, months, screened=True))
+
+
+def screened_totals(job: Spatial) -> DataFrame:
+    """The job's complete station months, with how many days were filled and how many of those had lost their value."""
+    days = job.filled().join(job.removed.withColumn("_removed", F.lit(True)), ["skn", "obs_date"], "left")
+    counts = days.groupBy("skn", "month").agg(
+        F.count_if("filled").cast("int").alias("n_filled"), F.count("_removed").cast("int").alias("n_removed")
+    )
+    return job.totals().join(counts, ["skn", "month"]).select("skn", "month", "rf_mm", "n_days", "n_filled", "n_removed")
+
+
+def portal_records(spark: SparkSession, base, months=DEFAULT_MONTHS) -> DataFrame:
+    """One record per published value for the data portal: raw days, filled days and monthly totals."""
+    job = Spatial(spark, base, months, screened=True)
+    parts = [
+        (job.merged, "obs_date", "day", "raw"), (job.filled(), "obs_date", "day", "partial"), (job.totals(), "month", "month", "partial"),
+    ]
+    records = [
+        df.where("rf_mm is not null").select(
+            F.col("skn").alias("station_id"), F.lit("***").alias("datatype"), F.lit("new").alias("production"),
+            F.lit(period).alias("period"), F.lit(fill).alias("fill"), F.col(date).alias("date"), F.col("rf_mm").alias("value"),
+        )
+        for df, date, period, fill in parts
+    ]
+    return records[0].union(records[1]).union(records[2])
+
+
+def new_records(records: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The records that are not loaded yet; a loaded one is kept as it is."""
+    return records.join(loaded, ["station_id", "period", "fill", "date"], "left_anti")
+
+
+def on_days(spark: SparkSession, base, days: list | None) -> Spatial:
+    """The network's views over some local days only (default: all)."""
+    if not days:
+        return Spatial(spark, base)
+    wanted = F.col("obs_date").isin([dt.date.fromisoformat(str(d)) for d in days])
+    return Spatial(spark, base, provider_daily={p: df.where(wanted) for p, df in Network(spark, base).provider_daily.items()})
+
+
+def nightly_update(spark: SparkSession, base, run_date: str = "2024-02-29") -> DataFrame:
+    """The merged values of one local day with their screening status and the value that stays."""
+    job = on_days(spark, base, [run_date])
+    return screened_days(job, rule_screening(spark, job)[0])
+
+
+def screened_days(job: Spatial, result: DataFrame) -> DataFrame:
+    """Every merged station-day with its status: capped, removed, kept or unscored."""
+    day = ["skn", "obs_date"]
+    rows = job.merged.join(job.capped.select(*day, "capped"), day).join(job.regions.select("skn", "region"), "skn", "left")
+    rows = rows.join(result.select(*day, "status"), day, "left")
+    rows = rows.withColumn("status", F.when(F.col("capped"), "capped").otherwise(F.coalesce("status", F.lit("unscored"))))
+    stays = F.when(F.col("status").isin("kept", "unscored"), F.col("rf_mm"))
+    return rows.select("skn", "obs_date", "region", "rf_mm", "provider", "source_id", "status", stays.alias("screened_mm"))
+
+
 def decluster_stations(spark: SparkSession, base, months=DEFAULT_MONTHS, priority: list[str] | None = None) -> DataFrame:
     """Stations of each month within 500 m of one another, grouped, with one marked for mapping."""
     return Spatial(spark, base, months).declustered(priority)

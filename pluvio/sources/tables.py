@@ -22,6 +22,12 @@ class Tables:
             self._cache[name] = self.spark.read.parquet(data_path(self.base, name))
         return self._cache[name]
 
+    def replaced(self, **tables: DataFrame) -> Tables:
+        """The same folder with some tables replaced by the given DataFrames."""
+        other = Tables(self.spark, self.base)
+        other._cache = {**self._cache, **tables}
+        return other
+
     @cached_property
     def grid_spec(self):
         from pluvio.operators.grid import GridSpec

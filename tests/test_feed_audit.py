@@ -46,4 +46,9 @@ def test_one_kept_copy_per_reading(spark):
     assert counts == {"ok": 1, "duplicate": 4, "flagged": 1}
     q = feeds.quarantine_rows(spark, tables).where("reason = 'duplicate'")
     # The earliest copy (1.0 at 00:05) is kept once; its twin and the three later copies are duplicates.
-    assert sorted((r.value, r.received_at.hour) for r in q.collect()) == [("1.0", 0), ("1.1", 2), ("1.1", 2), ("1.2", 1)]
+    assert sorted((r.value, r.variable) for r in q.collect()) == [("1.0", "PC"), ("1.1", "PC"), ("1.1", "PC"), ("1.2", " PC")]
+
+
+def test_numbers_as_decimal_text(spark):
+    numbers = spark.createDataFrame([(12.0,), (0.0005,), (-25000000.0,), (0.0,), (None,)], "n double")
+    assert [r[0] for r in numbers.select(feeds.decimal_text("n")).collect()] == ["12.0", "0.0005", "-25000000.0", "0.0", None]
