@@ -8,7 +8,6 @@ target cell, one shuffle per pass, with no per-cell Python.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
