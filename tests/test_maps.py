@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pluvio.operators import kriging as K
 from pluvio.operators import maps as MP
-from pluvio.plans.mapping import Mapping, metadata_rows
+from pluvio.plans.mapping import Escalation, Mapping, metadata_rows
 from pluvio.plans.spatial import Spatial, screened_totals
 
 JAN = dt.date(2024, 1, 1)
@@ -136,6 +136,12 @@ def test_every_region_with_a_station_is_mapped(spark, sf001):
     assert groups <= meta
 
 
+def test_levels_in_turn_choose_the_same_maps(spark, sf001):
+    at_once, in_turn = Mapping(spark, sf001), Escalation(spark, sf001)
+    rows = [sorted((r.month, r.region, r.candidate, r.is_winner) for r in job.escalation.collect()) for job in (at_once, in_turn)]
+    assert rows[0] == rows[1] and rows[0]
+
+
 def test_removed_values_leave_totals_and_never_donate(spark, sf001):
     plain = Spatial(spark, sf001, ["2024-01"])
     skn = plain.totals().orderBy("skn").first().skn
