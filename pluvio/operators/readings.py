@@ -14,10 +14,14 @@ day), which keeps a hot station from landing whole in one task.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pluvio.functions.columns import DAY_S, day_close_seconds, local_day, local_hour_start
+from pluvio.functions.columns import DAY_S, LOCAL_OFFSET_S, day_close_seconds, local_day, local_hour_start
+from pluvio.session import cut_lineage
 
 MM_PER_INCH = 25.4
 # Variable names of the precipitation series in each feed.
@@ -100,15 +104,21 @@ def madis_readings(feed: DataFrame) -> DataFrame:
     For each station and local day, ``rawPrecip`` is used only when the station
     sent no ``precipAccum`` that day. One row per timestamp, the smallest value.
     """
-    rows = usable_madis(feed).withColumn("obs_date", local_day("obs_time"))
-    w = Window.partitionBy("source_id", "obs_date")
-    has_accum = F.max(F.when(F.col("varname") == "precipAccum", 1).otherwise(0)).over(w)
-    chosen = rows.withColumn("_has_accum", has_accum).where(
-        (F.col("varname") == "precipAccum") | (F.col("_has_accum") == 0)
+    accum = F.col("varname") == "precipAccum"
+    # Re-sent copies collapse before the window, so it sees one row per timestamp.
+    rows = usable_madis(feed).groupBy("source_id", "obs_time").agg(
+        F.min(F.when(accum, F.col("value"))).alias("_accum"), F.min(F.when(~accum, F.col("value"))).alias("_raw")
     )
-    return chosen.groupBy("source_id", "obs_date", "obs_time").agg(
-        F.min("value").alias("value"), F.first("varname").alias("used_var")
+    rows = rows.withColumn("obs_date", local_day("obs_time"))
+    has_accum = F.max(F.col("_accum").isNotNull()).over(Window.partitionBy("source_id", "obs_date"))
+    chosen = rows.withColumn("_has_accum", has_accum).select(
+        "source_id",
+        "obs_date",
+        "obs_time",
+        F.when(F.col("_has_accum"), F.col("_accum")).otherwise(F.col("_raw")).alias("value"),
+        F.when(F.col("_has_accum"), "precipAccum").otherwise("rawPrecip").alias("used_var"),
     )
+    return chosen.where(F.col("value").isNotNull())
 
 
 # ---------------------------------------------------------------- series steps
@@ -340,6 +350,46 @@ def scan_daily_values(scan: DataFrame, dates: list | None = None) -> DataFrame:
     return rows.groupBy("scan_id", "obs_date").agg(F.min("rf_mm").alias("rf_mm"))
 
 
+# ---------------------------------------------------------------- single days
+
+#: Days before the wanted ones in which nearly every station has reported.
+LOOKBACK_DAYS = 3
+#: Stations are broadcast up to this many (under 100 bytes each), else joined by shuffle.
+MAX_BROADCAST_STATIONS = 200_000
+
+
+def day_start(day: dt.date) -> F.Column:
+    """The first whole second of a local day, as an instant that a scan can be filtered by."""
+    return F.lit(dt.datetime.combine(day, dt.time(), dt.timezone.utc) + dt.timedelta(seconds=LOCAL_OFFSET_S + 1))
+
+
+def rows_for_days(feed: DataFrame, usable: Callable[[DataFrame], DataFrame], station: str, time: str, days: list[dt.date]) -> DataFrame:
+    """The rows of a sub-daily feed on which the station-days of ``days`` depend.
+
+    A day's first reading needs the station's latest earlier day with
+    ``usable`` readings. For most stations it lies within ``LOOKBACK_DAYS``, so
+    only these days are scanned; history is searched for the other stations
+    alone, and not at all when there are none.
+    """
+    first = min(days)
+    since = day_start(first - dt.timedelta(days=LOOKBACK_DAYS))
+    recent = feed.where((F.col(time) >= since) & (F.col(time) < day_start(max(days) + dt.timedelta(days=1))))
+    seen = usable(recent).groupBy("source_id").agg(F.min("obs_time").alias("_from"))
+    open_ids = cut_lineage(seen.where(F.col("_from") >= day_start(first)).select(F.col("source_id").alias("_id")))
+    n = open_ids.count()
+    if not n:
+        return recent
+
+    def small(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if n <= MAX_BROADCAST_STATIONS else df
+
+    older = feed.where(F.col(time) < since)
+    before = usable(older).join(small(open_ids), F.col("source_id").eqNullSafe(F.col("_id")), "left_semi")
+    latest = before.groupBy("source_id").agg(local_day(F.max("obs_time")).alias("_day"))
+    same_day = F.col(station).eqNullSafe(F.col("source_id")) & (local_day(time) == F.col("_day"))
+    return recent.unionByName(older.join(small(latest), same_day, "left_semi"))
+
+
 # ---------------------------------------------------------------- lateness
 
 

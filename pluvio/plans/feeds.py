@@ -6,6 +6,8 @@ Parquet tables and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,15 @@ def _t(spark: SparkSession, base) -> Tables:
     return Tables(spark, base) if isinstance(base, str) else base
 
 
+def feeds_for_days(t: Tables, days: list[dt.date]) -> Tables:
+    """The tables with only those rows of the sub-daily feeds that the totals of ``days`` need."""
+    return t.replaced(
+        hads_feed=R.rows_for_days(t["hads_feed"], R.usable_hads, "sta_id", "obs_time", days),
+        mesonet_feed=R.rows_for_days(t["mesonet_feed"], R.usable_mesonet, "station_id", "date_time", days),
+        madis_feed=R.rows_for_days(t["madis_feed"], R.usable_madis, "station_id", "obs_time", days),
+    )
+
+
 # ---------------------------------------------------------------- daily totals per provider
 
 

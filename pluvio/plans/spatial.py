@@ -12,6 +12,7 @@ from pluvio.operators import classifier as CL
 from pluvio.operators import grid as GR
 from pluvio.operators import screening as SC
 from pluvio.operators import spatial as S
+from pluvio.plans.feeds import feeds_for_days
 from pluvio.plans.fill import DEFAULT_MONTHS, Monthly
 from pluvio.plans.network import Network
 from pluvio.session import cut_lineage
@@ -203,11 +204,13 @@ def new_records(records: DataFrame, loaded: DataFrame) -> DataFrame:
 
 
 def on_days(spark: SparkSession, base, days: list | None) -> Spatial:
-    """The network's views over some local days only (default: all)."""
+    """The network's views over some local days only (default: all), from the feed rows that these days need."""
     if not days:
         return Spatial(spark, base)
-    wanted = F.col("obs_date").isin([dt.date.fromisoformat(str(d)) for d in days])
-    return Spatial(spark, base, provider_daily={p: df.where(wanted) for p, df in Network(spark, base).provider_daily.items()})
+    dates = [dt.date.fromisoformat(str(d)) for d in days]
+    tables = feeds_for_days(Network(spark, base).t, dates)
+    totals = Network(spark, tables).provider_daily
+    return Spatial(spark, tables, provider_daily={p: df.where(F.col("obs_date").isin(dates)) for p, df in totals.items()})
 
 
 def nightly_update(spark: SparkSession, base, run_date: str = "2024-02-29") -> DataFrame:
