@@ -5,7 +5,8 @@ is answered, the text at level 2 the one before it. Normalised passages are
 hashed and joined with the messages' own texts: first together with the level
 below them, so that a common short message is found in its context, then alone.
 Following the links from each last message gives the conversation in reply
-order, without quotes.
+order, without quotes. Links are followed in leaps of 1, 2, 4, ... messages, so
+a long conversation takes few steps and no message but the last keeps its path.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pluvio.llm.groups import join_groups
+from pluvio.llm.groups import HEAVY_SHARE
 from pluvio.llm.text import filled
 from pluvio.session import cut_lineage
 
@@ -44,9 +45,13 @@ def _referenced(rows: DataFrame, key: str, table: DataFrame, table_key: str) ->
 
     Many rows may name the same one: those that more than a thousandth name are broadcast.
     """
-    counts = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_named"))
-    named = table.withColumnRenamed(table_key, key).join(counts, key)
-    return join_groups(rows, named, key, "_named", rows.count()).drop("_named")
+    rows, named = rows.where(F.col(key).isNotNull()), table.withColumnRenamed(table_key, key)
+    limit = max(1.0, rows.count() * HEAVY_SHARE)
+    heavy = cut_lineage(rows.groupBy(key).agg(F.count("*").alias("_n")).where(F.col("_n") > limit).select(key))
+    if heavy.isEmpty():
+        return rows.join(named, key)
+    hot = rows.join(F.broadcast(named.join(F.broadcast(heavy), key, "left_semi")), key)
+    return hot.unionByName(rows.join(F.broadcast(heavy), key, "left_anti").join(named, key))
 
 
 def link_quotations(
@@ -61,8 +66,9 @@ def link_quotations(
     with equal text and context are one; the smallest id stands for them.
     Quotes of unknown messages are dropped and start a conversation. Null and
     empty texts are messages with empty content that nobody can quote; rows
-    with a null id are left out, as nothing can refer to them; an empty table
-    gives no rows; other columns are not read.
+    with a null id are left out, as nothing can refer to them; different
+    messages with the same id are all kept; an empty table gives no rows; other
+    columns are not read.
     """
     lines = F.split(F.regexp_replace(filled(text_col), "\r\n?", "\n"), "\n")
     split = messages.where(F.col(id_col).isNotNull()).select(
@@ -74,36 +80,42 @@ def link_quotations(
             "id", "role", F.col("_level0").alias("content"), _digest(own, quoted).alias("context"),
             F.when(own != "", _digest(own)).alias("plain"),
             F.when(quoted != "", _digest(quoted, earlier)).alias("to_context"), F.when(quoted != "", _digest(quoted)).alias("to_plain"),
+            F.monotonically_increasing_id().alias("row"),
         )
     )
-    first = F.min(F.struct("id", "role", "content", "plain", "to_context", "to_plain")).alias("m")
-    nodes = cut_lineage(rows.groupBy("context").agg(first, F.count("*").alias("copies")).select("context", "copies", "m.*"))
-    by_context = nodes.where("plain is not null").select("context", F.col("id").alias("parent"))
-    by_plain = nodes.where("plain is not null").groupBy("plain").agg(F.min("id").alias("parent"))
-    quoting = nodes.select("id", "to_context", "to_plain").where("to_plain is not null")
-    exact = _referenced(quoting, "to_context", by_context, "context").where("parent < id").select("id", "parent")
-    exact = cut_lineage(exact)
-    rest = cut_lineage(quoting.join(exact.select("id"), "id", "left_anti"))
-    loose = _referenced(rest, "to_plain", by_plain, "plain").where("parent < id").select("id", "parent")
-    parents = cut_lineage(exact.union(loose))
-
-    # Paths double in length each round: those of a node and of the ancestor that its path reaches.
-    paths = cut_lineage(
-        nodes.select("id").join(parents, "id", "left").select("id", F.col("parent").alias("up"), F.array("id").alias("path"))
-    )
-    while not (open_paths := paths.where("up is not null")).isEmpty():
-        above = paths.select("id", F.col("up").alias("further"), F.col("path").alias("before"))
-        longer = _referenced(open_paths, "up", above, "id").select("id", F.col("further").alias("up"), F.concat("before", "path").alias("path"))
-        paths = cut_lineage(paths.where("up is null").union(longer))
-
-    last = nodes.select("id", "copies").join(parents.select(F.col("parent").alias("id")).distinct(), "id", "left_anti")
-    turns = last.join(paths, "id").select(F.col("id").alias("conversation_id"), "copies", F.posexplode("path").alias("turn", "message"))
-    spoken = _referenced(cut_lineage(turns), "message", nodes.select("id", "role", "content"), "id")
-    ordered = F.array_sort(F.collect_list(F.struct("turn", "message", "role", "content")))
-    return spoken.groupBy("conversation_id").agg(F.first("copies").alias("copies"), ordered.alias("_turns")).select(
-        "conversation_id",
+    # Ties between rows with equal id and context are settled by what they say, not by where they are stored.
+    first = F.min(F.struct("id", F.xxhash64("role", "content").alias("tie"), "row", "plain", "to_context", "to_plain")).alias("m")
+    nodes = cut_lineage(rows.groupBy("context").agg(first, F.count("*").alias("copies")).select("context", "copies", "m.*").drop("tie"))
+    said = nodes.where("plain is not null").select("context", "plain", F.struct("id", "row").alias("parent"))
+    by_plain = said.groupBy("plain").agg(F.min("parent").alias("parent"))
+    quoting = nodes.select("row", "id", "to_context", "to_plain").where("to_plain is not null")
+
+    def answers(asking: DataFrame, key: str, table: DataFrame, table_key: str) -> DataFrame:
+        """row, up: messages and the earlier one that they answer."""
+        found = _referenced(asking, key, table.select(table_key, "parent"), table_key)
+        return cut_lineage(found.where("parent.id < id").select("row", F.col("parent.row").alias("up")))
+
+    exact = answers(quoting, "to_context", said, "context")
+    rest = cut_lineage(quoting.join(exact.select("row"), "row", "left_anti"))
+    parents = exact.union(answers(rest, "to_plain", by_plain, "plain"))
+
+    # leaps[k] leads from a message to the one 2**k before it.
+    leaps, further = [], parents
+    while not further.isEmpty():
+        leaps.append(further)
+        onward = further.select(F.col("row").alias("_from"), F.col("up").alias("_up"))
+        further = cut_lineage(_referenced(further, "up", onward, "_from").select("row", F.col("_up").alias("up")))
+    last = nodes.join(parents.select(F.col("up").alias("row")).distinct(), "row", "left_anti")
+    turns = last.select(F.col("row").alias("end"), "copies", F.col("row").alias("message"), F.lit(0).cast("long").alias("back"))
+    for k in reversed(range(len(leaps))):
+        before = _referenced(turns, "message", leaps[k], "row").select("end", "copies", F.col("up").alias("message"), F.col("back") + (1 << k))
+        turns = cut_lineage(turns.union(before))
+    spoken = _referenced(turns, "message", rows.select("row", "id", "role", "content"), "row")
+    ordered = F.array_sort(F.collect_list(F.struct((-F.col("back")).alias("turn"), "id", "role", "content")))
+    return spoken.groupBy("end").agg(F.first("copies").alias("copies"), ordered.alias("_turns")).select(
+        F.element_at("_turns", -1)["id"].alias("conversation_id"),
         "copies",
         F.size("_turns").alias("n_turns"),
-        F.col("_turns.message").alias("message_ids"),
+        F.col("_turns.id").alias("message_ids"),
         F.transform("_turns", lambda t: F.struct(t["role"].alias("role"), t["content"].alias("content"))).alias("messages"),
     )

@@ -223,3 +223,16 @@ def test_quoted_messages_become_conversations(spark):
     assert {r.conversation_id: r.message_ids for r in found} == {3: [1, 2, 3], 5: [1, 5], 6: [6], 7: [7]}
     assert [m.content for m in next(r for r in found if r.conversation_id == 3).messages][::2] == ["Hello there", "A map."]
     assert link_quotations(spark.createDataFrame([], "message_id long, role string, text string")).count() == 0
+
+
+def test_long_and_branching_conversations(spark):
+    # Made-up messages: a chain of 40, two more answers to its tenth, and an id that two different messages share.
+    said = [f"remark number {i}" for i in range(40)]
+    rows = [(i, "user", said[i] + (f"\n> {said[i - 1]}" if i else "")) for i in range(40)]
+    rows += [(50, "user", f"no\n> {said[9]}"), (51, "user", f"yes\n> {said[9]}\n> > {said[8]}"), (60, "user", "one"), (60, "user", "other")]
+    docs = spark.createDataFrame([*rows, rows[-1]], "message_id long, role string, text string")
+    found = sorted((r.conversation_id, r.copies, r.message_ids, [m.content for m in r.messages]) for r in link_quotations(docs).collect())
+    assert found == [
+        (39, 1, list(range(40)), said), (50, 1, [*range(10), 50], [*said[:10], "no"]), (51, 1, [*range(10), 51], [*said[:10], "yes"]),
+        (60, 1, [60], ["one"]), (60, 2, [60], ["other"]),
+    ]
