@@ -75,7 +75,8 @@ def mix_sources(
     names = docs.columns
     fields = [F.col(f"`{c}`") for c in names]
     key = -F.log(unit_interval(*fields, F.lit(seed))) / F.col(quality)
-    bucket = F.least(F.floor((1 - F.exp(-F.col("_key"))) * KEY_BUCKETS), F.lit(KEY_BUCKETS - 1)).cast("int")
+    # Grows with the key, and spreads the keys of low and high weights alike.
+    bucket = F.least(F.floor(F.col("_key") / (1 + F.col("_key")) * KEY_BUCKETS), F.lit(KEY_BUCKETS - 1)).cast("int")
     keyed = docs.withColumn("_source_key", F.coalesce(F.concat(F.lit("="), F.col(source)), F.lit("")))
     keyed = keyed.withColumn("_key", key).withColumn("_bucket", bucket)
     ranges = keyed.groupBy("_source_key", "_bucket").agg(F.sum(size).alias("_range_size"), F.first(source).alias("_source"))

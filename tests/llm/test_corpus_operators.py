@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pluvio.llm.decontamination import find_leaks
 from pluvio.llm.exact_dedup import mark_copies
+from pluvio.llm.groups import number_rows
 from pluvio.llm.langid import identify_language, train_language_model
 from pluvio.llm.licenses import phrase, scan_licenses
 from pluvio.llm.mixing import mix_sources
@@ -85,6 +86,15 @@ def test_shards_do_not_depend_on_partitions(odd_docs, no_docs):
     assert assign_shards(no_docs, 3).count() == 0
 
 
+def test_a_row_repeated_very_often_is_numbered_in_parts(spark):
+    docs = spark.range(3000, numPartitions=6).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("doc_id"), F.lit("same").alias("text"))
+    numbered, total = number_rows(docs, "n")
+    rows = numbered.collect()
+    assert total == 3000 and sorted(r.n for r in rows) == list(range(3000)) and numbered.columns == ["doc_id", "text", "n"]
+    again = number_rows(docs.repartition(5), "n")[0].collect()
+    assert sorted(map(str, rows)) == sorted(map(str, again))
+
+
 def test_mix_meets_its_targets(spark, no_docs):
     rng = random.Random(2)
     rows = [(i, "abc"[i % 3] if i % 10 else None, rng.randint(0, 40), 0.1 + rng.random()) for i in range(3000)]
