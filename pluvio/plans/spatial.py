@@ -288,7 +288,7 @@ def labelled_features(job: Spatial) -> DataFrame:
 def train_qc_classifier(spark: SparkSession, base, model_dir: str | None = None) -> DataFrame:
     """Out-of-fold bad-value probabilities of the reviewed station-days, per region and value class.
 
-    With ``model_dir`` the final per-group forests are saved there as well.
+    With ``model_dir`` the final per-group forests are saved there as well, with the rows they learned from.
     """
     job = Spatial(spark, base)
     rows = labelled_features(job)
@@ -297,19 +297,20 @@ def train_qc_classifier(spark: SparkSession, base, model_dir: str | None = None)
     return CL.out_of_fold(rows)
 
 
-def station_day_scores(job: Spatial, models: dict | None = None) -> DataFrame:
-    models = models if models is not None else CL.fit_models(labelled_features(job))
-    return CL.score(SC.neighbour_features(job.reporting_points()), models)
+def qc_models(job: Spatial, model_dir: str | None) -> dict:
+    """The forests that ``train_qc_classifier`` saved in ``model_dir``, or newly trained ones without it."""
+    return CL.load_models(job.spark, model_dir) if model_dir else CL.fit_models(labelled_features(job))
 
 
-def score_station_days(spark: SparkSession, base) -> DataFrame:
-    """Bad-value probability and flag for every reporting station-day with ten neighbours."""
-    scored = station_day_scores(Spatial(spark, base))
+def score_station_days(spark: SparkSession, base, model_dir: str | None = None) -> DataFrame:
+    """Bad-value probability and flag for every reporting station-day with ten neighbours, by saved or new forests."""
+    job = Spatial(spark, base)
+    scored = CL.score(SC.neighbour_features(job.reporting_points()), qc_models(job, model_dir))
     return scored.select("skn", "obs_date", "region", "rf_mm", "value_class", "p_bad", "flagged")
 
 
-def screen_daily_outliers(spark: SparkSession, base) -> DataFrame:
-    """Iterative per region-day removal of the most suspect station, scored by the trained forests."""
+def screen_daily_outliers(spark: SparkSession, base, model_dir: str | None = None) -> DataFrame:
+    """Iterative per region-day removal of the most suspect station, scored by saved or new forests."""
     job = Spatial(spark, base)
-    models = CL.fit_models(labelled_features(job))
+    models = qc_models(job, model_dir)
     return SC.screen(job.reporting_points(), lambda feats: CL.score(feats, models))[0]

@@ -140,6 +140,13 @@ def test_saved_forests_load_and_score_the_same(spark, tmp_path):
     fitted = CL.fit_models(labelled, trees=5, depth=3, model_dir=folder)
     loaded = CL.load_models(spark, folder)
     assert set(loaded) == set(fitted) and len(fitted) >= 2
+    assert spark.read.parquet(f"{folder}/training_rows").count() == labelled.where("value_class is not null").count()
+    scored = CL.score(feats, fitted)
+    # Region AA has no bad rows to learn from, so its rows come back without a probability.
+    assert scored.count() == feats.count() and scored.where("(p_bad is null) != (region = 'AA')").isEmpty()
+    shuffled = CL.fit_models(labelled.repartition(3, "f_lon"), trees=5, depth=3)
+    again = CL.score(feats, shuffled).select("skn", "obs_date", "p_bad")
+    assert scored.select("skn", "obs_date", "p_bad").exceptAll(again).isEmpty()
     for key in fitted:
         a = CL.score(feats, {key: fitted[key]}).where(F.col("p_bad").isNotNull()).select("skn", "p_bad")
         b = CL.score(feats, {key: loaded[key]}).where(F.col("p_bad").isNotNull()).select("skn", "p_bad")
