@@ -2,9 +2,10 @@
 
 A paragraph here is a sentence of at least ``WIDTH`` words with the shorter
 sentences before it, so a passage pasted into the middle of another text still
-has the same paragraphs. Paragraphs whose MinHash keys collide in some band are
-joined and verified by the exact Jaccard similarity of their five-word shingles;
-connected components make clusters. In every cluster the first occurrence
+has the same paragraphs. Paragraphs whose MinHash keys collide in some band form
+a block, in which all are compared by the exact Jaccard similarity of their
+five-word shingles; blocks crowded by a stock phrase are split by further hashes
+first. Connected components make clusters. In every cluster the first occurrence
 stays; the other ones can be removed.
 
 Copies of a paragraph share one content hash, so a passage with thousands of
@@ -32,6 +33,11 @@ from pluvio.session import cut_lineage
 WIDTH = 5
 #: Content hashes are broadcast up to this many (about 50 bytes each), else joined by shuffle.
 MAX_BROADCAST_CONTENTS = 2_000_000
+#: Blocks of more contents than this are split by ``SPLIT_ROWS`` further hashes at a time.
+CROWD = 1000
+SPLIT_ROWS = 3
+#: Share of the similar pairs of a crowded block that meet again in a part of it.
+SPLIT_RECALL = 0.995
 
 _WORD = np.zeros(256, np.uint64)
 _WORD[[*range(48, 58), *range(97, 123), *range(128, 256)]] = [*range(48, 58), *range(97, 123), *range(128, 256)]
@@ -52,6 +58,12 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def _min_hashes(shingles: np.ndarray, first: np.ndarray, band: int) -> np.ndarray:
+    """One MinHash for each of the sets that start at ``first``."""
+    seed = _mixed(np.array([band + 1], np.uint64) * _ODD)
+    return _mixed(np.minimum.reduceat(_mixed(shingles ^ seed), first) ^ seed)
+
+
 @dataclass
 class Paragraphs:
     """Paragraphs of one block of texts: text, number and place in it, words, content hash, and their shingles."""
@@ -65,8 +77,7 @@ class Paragraphs:
     first: np.ndarray
 
     def min_hashes(self, band: int) -> np.ndarray:
-        seed = _mixed(np.array([band + 1], np.uint64) * _ODD)
-        return _mixed(np.minimum.reduceat(_mixed(self.shingles ^ seed), self.first) ^ seed)
+        return _min_hashes(self.shingles, self.first, band)
 
 
 class Splitter:
@@ -161,25 +172,106 @@ def _band_rows(batches: Iterator[pa.RecordBatch], bands: int) -> Iterator[pa.Rec
             )
 
 
-def _band_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links from rows sorted by key and content: each content under a key to the key's first one, and to itself if it repeats."""
-    head_key = head = previous = None
+def _band_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From rows sorted by key and content: every content that shares its key with others, and with a null key each that repeats."""
+    last_key = head = previous = None
     for batch in batches:
         key, content, texts = (c.to_numpy() for c in batch.columns)
         if not len(key):
             continue
-        first = np.concatenate(([head_key is None or key[0] != head_key], key[1:] != key[:-1]))
-        group = np.cumsum(first)
-        heads = np.concatenate(([content[0] if head is None else head], content[first]))[group]
+        first = np.concatenate(([last_key is None or key[0] != last_key], key[1:] != key[:-1]))
+        heads = np.concatenate(([content[0] if head is None else head], content[first]))[np.cumsum(first)]
         before = np.concatenate(([content[0] if previous is None else previous], content[:-1]))
         again = (~first & (before == content)) | (texts > 1)
-        use = again | (heads != content)
-        a = np.where(again, content, heads)[use]
-        other = again & (heads != content)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate((a, heads[other]))), pa.array(np.concatenate((content[use], content[other])))], names=["a", "b"]
-        )
-        head_key, head, previous = key[-1], heads[-1], content[-1]
+        other = ~first & (before != content)
+        second = other & (before == heads)
+        repeats = np.unique(content[again])
+        keys = pa.concat_arrays([pa.array(key[other]), pa.array(key[second]), pa.nulls(len(repeats), pa.int64())])
+        yield pa.RecordBatch.from_arrays([keys, pa.array(np.concatenate((content[other], heads[second], repeats)))], names=["key", "content"])
+        last_key, head, previous = key[-1], heads[-1], content[-1]
+
+
+def _sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All shingles of a column of sets, and where each set starts; no set is empty."""
+    return column.flatten().to_numpy().view(np.uint64), column.offsets.to_numpy()[:-1] - column.offsets[0].as_py()
+
+
+def _split_blocks(batches: Iterator[pa.RecordBatch], bands: int, splits: int) -> Iterator[pa.RecordBatch]:
+    """The members of crowded blocks once for each split, under keys that also hold ``SPLIT_ROWS`` further hashes."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        shingles, first = _sets(batch.column(2))
+        for split in range(splits):
+            key = batch.column(0).to_numpy().view(np.uint64) + np.uint64(split)
+            for row in range(SPLIT_ROWS):
+                key = _mixed(key * _ODD + _min_hashes(shingles, first, bands + split * SPLIT_ROWS + row))
+            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), *batch.columns[1:]], names=["key", "content", "shingles"])
+
+
+def similar_links(shingles: np.ndarray, first: np.ndarray, similarity: float) -> list[tuple[int, int]]:
+    """Pairs of similar sets that connect all sets which any chain of similar pairs connects.
+
+    Each set in turn is compared with all that are left. Those similar to it are
+    settled with it: by the triangle inequality of the Jaccard distance, only sets
+    within twice the allowed distance can be similar to them, and these are compared with them.
+    """
+    sizes = np.diff(np.append(first, len(shingles)))
+    codes = np.unique(shingles, return_inverse=True)[1]
+    marked = np.zeros(len(codes), bool)
+    links, left = [], np.ones(len(first), bool)
+
+    def likeness(i: int) -> np.ndarray:
+        mine = codes[first[i] : first[i] + sizes[i]]
+        marked[mine] = True
+        shared = np.add.reduceat(marked[codes], first, dtype=np.int64)
+        marked[mine] = False
+        return shared / (sizes + sizes[i] - shared)
+
+    for i in range(len(first)):
+        if not left[i]:
+            continue
+        alike = likeness(i)
+        near = left & (alike >= similarity)
+        links += [(i, int(j)) for j in np.flatnonzero(near) if j != i]
+        left &= ~near
+        if near.sum() > 1:
+            for j in np.flatnonzero(left & (alike >= 2 * similarity - 1 - 1e-9)):
+                found = np.flatnonzero(near & (likeness(j) >= similarity))
+                links += [(int(found[0]), int(j))] if len(found) else []
+    return links
+
+
+def _block_links(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
+    """Links between similar contents of the same block, from rows sorted by key."""
+
+    def linked(rows: pa.Table) -> pa.RecordBatch:
+        rows = rows.combine_chunks()
+        key, content = rows["key"].to_numpy(), rows["content"].to_numpy()
+        shingles, first = _sets(rows["shingles"].chunk(0))
+        ends = np.append(first[1:], len(shingles))
+        starts = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
+        pairs = [
+            (i + a, i + b)
+            for i, j in zip(starts.tolist(), [*starts[1:].tolist(), len(key)])
+            if j > i + 1
+            for a, b in similar_links(shingles[first[i] : ends[j - 1]], first[i:j] - first[i], similarity)
+        ]
+        a, b = np.array(pairs, np.int64).reshape(-1, 2).T
+        return pa.RecordBatch.from_arrays([pa.array(content[a]), pa.array(content[b])], names=["a", "b"])
+
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        key = batch.column(0).to_numpy()
+        start = int(np.searchsorted(key, key[-1]))
+        if start or (waiting and waiting[-1].column(0)[-1].as_py() != key[0]):
+            yield linked(pa.Table.from_batches([*waiting, batch.slice(0, start)]) if start else pa.Table.from_batches(waiting))
+            waiting = []
+        waiting.append(batch.slice(start))
+    if waiting:
+        yield linked(pa.Table.from_batches(waiting))
 
 
 def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -229,11 +321,8 @@ def repeated_passages(
     text = F.concat(F.lit("\n"), filled(text_col)).alias("text")
     keys = docs.select(text).mapInArrow(lambda b: _band_rows(b, bands), "key long, content long, texts long")
     sorted_keys = keys.repartition("key").sortWithinPartitions("key", "content")
-    links = cut_lineage(sorted_keys.mapInArrow(_band_links, "a long, b long").distinct())
-    near = links.where("a != b")
-    linked = near.select(F.col("a").alias("content")).union(near.select("b")).distinct().withColumn("linked", F.lit(True))
-    again = links.where("a = b").select(F.col("a").alias("content"))
-    wanted = cut_lineage(again.join(linked, "content", "full"))
+    members = cut_lineage(sorted_keys.mapInArrow(_band_members, "key long, content long"))
+    wanted = cut_lineage(members.groupBy("content").agg(F.max(F.col("key").isNotNull()).alias("linked")))
     if wanted.count() <= MAX_BROADCAST_CONTENTS:
         wanted = F.broadcast(wanted)
     numbered = docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), text)
@@ -241,11 +330,17 @@ def repeated_passages(
     places = numbered.mapInArrow(_places, f"id {docs.schema[id_col].dataType.simpleString()}, {schema}").join(wanted, "content")
     places = cut_lineage(places.withColumn("shingles", F.when(F.col("linked"), F.col("shingles"))).drop("linked"))
 
-    sets = places.where("shingles is not null").groupBy("content").agg(F.first("shingles").alias("shingles"))
-    left, right = (sets.select(F.col("content").alias(c), F.array_distinct("shingles").alias(f"{c}_set")) for c in "ab")
-    shared = F.size(F.array_intersect("a_set", "b_set"))
-    jaccard = shared / (F.size("a_set") + F.size("b_set") - shared)
-    alike = near.join(left, "a").join(right, "b").where(jaccard >= similarity).select("a", "b")
+    sets = places.where("shingles is not null").groupBy("content").agg(F.array_distinct(F.first("shingles")).alias("shingles"))
+    blocks = members.where("key is not null")
+    crowded = cut_lineage(blocks.groupBy("key").agg(F.count("*").alias("_n")).where(F.col("_n") > CROWD).select("key"))
+    block = "key long, content long, shingles array<long>"
+    filled_blocks = blocks.join(F.broadcast(crowded), "key", "left_anti").join(sets, "content").select("key", "content", "shingles")
+    if not crowded.isEmpty():
+        splits = tuned_bands(similarity**SPLIT_ROWS, SPLIT_RECALL)
+        crowds = blocks.join(F.broadcast(crowded), "key").join(sets, "content").select("key", "content", "shingles")
+        filled_blocks = filled_blocks.union(crowds.mapInArrow(lambda b: _split_blocks(b, bands, splits), block))
+    by_key = filled_blocks.repartition("key").sortWithinPartitions("key", "content")
+    alike = cut_lineage(by_key.mapInArrow(lambda b: _block_links(b, similarity), "a long, b long").distinct())
     nodes = alike.select(F.col("a").alias("node")).union(alike.select("b")).distinct()
     clusters = connected_components(nodes, alike, []).withColumnRenamed("node", "content")
     placed = places.drop("shingles").join(clusters, "content", "left").withColumn("cluster", F.coalesce("label", "content"))

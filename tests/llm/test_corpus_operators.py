@@ -17,7 +17,7 @@ from pluvio.llm.groups import number_rows
 from pluvio.llm.langid import identify_language, train_language_model
 from pluvio.llm.licenses import phrase, scan_licenses
 from pluvio.llm.mixing import mix_sources
-from pluvio.llm.passages import repeated_passages, tuned_bands
+from pluvio.llm.passages import repeated_passages, similar_links, tuned_bands
 from pluvio.llm.quality import score_quality, train_line_model
 from pluvio.llm.quotes import link_quotations
 from pluvio.llm.sharding import assign_shards
@@ -197,6 +197,38 @@ def test_pasted_passages_are_found(spark, no_docs):
     assert repeated_passages(no_docs).count() == 0
 
 
+def test_similar_passages_are_found_among_others_with_the_same_phrase(spark):
+    rng = random.Random(3)
+    phrase, rows = " ".join(rng.choices(RARE, k=24)), []
+    for i in range(150):
+        rest = rng.choices(RARE, k=24)
+        rows.append((2 * i, f"{phrase} {' '.join(rest)}."))
+        if i < 50:
+            rows.append((2 * i + 1, f"{phrase} {' '.join([*rest[:-2], 'changed', 'end'])}."))
+    clusters = {}
+    for r in repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        clusters.setdefault(r.cluster, set()).add(r.doc_id)
+    assert all(len(c) == 2 and min(c) // 2 == max(c) // 2 < 50 for c in clusters.values())
+    assert len(clusters) >= 0.95 * 50
+
+
+def test_similar_links_connect_what_pairs_connect():
+    rng = np.random.default_rng(8)
+    sets = [np.unique(rng.choice(base, rng.integers(14, 20), replace=False)) for base in rng.integers(0, 1 << 60, (6, 20)) for _ in range(25)]
+    first = np.concatenate(([0], np.cumsum([len(s) for s in sets])[:-1]))
+    found = similar_links(np.concatenate(sets).astype(np.uint64), first, 0.8)
+    alike = {(i, j) for i in range(150) for j in range(i) if len(np.intersect1d(sets[i], sets[j])) >= 0.8 * len(np.union1d(sets[i], sets[j]))}
+    assert found and all((max(p), min(p)) in alike for p in found)
+
+    def labels(links):
+        label = list(range(150))
+        for i, j in links:
+            label = [label[i] if x == label[j] else x for x in label]
+        return [label.index(x) for x in label]
+
+    assert labels(found) == labels(alike)
+
+
 def test_languages_are_learned(spark, odd_docs, no_docs):
     rng = random.Random(4)
     sounds = {"aa": ["bako", "lami", "tone"], "bb": ["zwirx", "krül", "ștăp"]}
