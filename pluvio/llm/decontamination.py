@@ -1,7 +1,10 @@
 """Benchmark leaks found through templates, so that changed numbers and names do not hide them.
 
-Numbers, units after numbers and names become typed placeholders. Windows of
-the canonical words of benchmark items are hash-joined with those of the
+Numbers, units after numbers and names become typed placeholders. A capital does
+not tell whether the word that opens a sentence is a name, and texts in lower
+case or capitals show no names, so words are read in three forms: without
+names, with names inside sentences only, and with every capitalised word as a
+name. Windows of the canonical words of benchmark items are hash-joined with those of the
 documents. A leak is a run of windows at one alignment that covers most of an
 item and replaces each of the item's slot values by one value throughout.
 """
@@ -29,56 +32,79 @@ MAX_BROADCAST_WINDOWS = 1_000_000
 
 
 def template_words(docs: DataFrame, text_col: str, kept: list[Column]) -> DataFrame:
-    """``kept`` columns with the raw words ``_raw`` of each text and their canonical forms ``_canon``.
+    """``kept`` columns with the raw words ``_raw`` of each text and their canonical forms.
 
     A canonical word is in lower case without its end mark, or the placeholder
-    of its type. A name is a capitalised word that does not open a sentence; words in
-    capitals throughout, and single letters, are none.
+    of its type. In ``_canon``, a name is a capitalised word that does not open a
+    sentence, in ``_named`` any capitalised word, and ``_plain`` has no names.
+    Words in capitals throughout, and single letters, are no names.
     """
     split = docs.select(*kept, F.regexp_extract_all(filled(text_col), F.lit(PIECE), F.lit(0)).alias("_raw"))
     low = F.transform("_raw", lambda piece: F.rtrim(F.lower(piece), F.lit(END_MARKS)))
     lowered = split.select(*split.columns, low.alias("_low"))
     raw = F.col("_raw")
 
-    def canonical(word: Column, i: Column) -> Column:
+    def capitalised(piece: Column, word: Column) -> Column:
         # Digits and A-Z sort before "[", and a-z between it and the letters outside ASCII.
-        piece, before = F.get(raw, i), F.get(raw, i - 1)
         capital = (piece < "[") | ((word > "~") & (F.substring(piece, 1, 1) != F.substring(word, 1, 1)))
-        capital = capital & (F.substring(piece, 2, 1) == F.substring(word, 2, 1)) & (F.length(word) > 1)
+        return capital & (F.substring(piece, 2, 1) == F.substring(word, 2, 1)) & (F.length(word) > 1)
+
+    def canonical(word: Column, i: Column) -> Column:
+        before = F.get(raw, i - 1)
         return (
             F.when(word < ":", F.lit(NUMBER))
-            .when(capital & (i > 0) & ~F.substring(before, -1, 1).isin(*END_MARKS), F.lit(NAME))
+            .when(capitalised(F.get(raw, i), word) & (i > 0) & ~F.substring(before, -1, 1).isin(*END_MARKS), F.lit(NAME))
             .when((i > 0) & (before < ":") & word.isin(UNITS), F.lit(UNIT))
             .otherwise(word)
         )
 
-    return lowered.select(*split.columns, F.transform("_low", canonical).alias("_canon"))
+    # Placeholders sort before all words.
+    named = F.transform("_canon", lambda word, i: F.when((word > "@") & capitalised(F.get(raw, i), word), F.lit(NAME)).otherwise(word))
+    plain = F.transform("_canon", lambda word, i: F.when(word == NAME, F.get("_low", i)).otherwise(word))
+    read = lowered.withColumn("_canon", F.transform("_low", canonical))
+    return read.select(*split.columns, "_canon", named.alias("_named"), plain.alias("_plain"))
+
+
+FORMS = ("_canon", "_named", "_plain")
 
 
-def _places(width: int) -> Column:
-    return F.when(F.size("_canon") >= width, F.sequence(F.lit(0), F.size("_canon") - width))
+def _form_places(form: str, width: int) -> Column:
+    """Where windows of a form start; of the other forms only those that differ from ``_canon``."""
+    last = F.size("_canon") - width
+    if form == "_canon":
+        return F.when(last >= 0, F.sequence(F.lit(0), last))
+    changed = F.filter(F.sequence(F.lit(0), F.size("_canon") - 1), lambda i: F.get(form, i) != F.get("_canon", i))
+    around = F.transform(changed, lambda i: F.sequence(F.greatest(i - width + 1, F.lit(0)), F.least(i, last)))
+    return F.when(last >= 0, F.array_distinct(F.flatten(around)))
 
 
-def _hash(at: Column, width: int) -> Column:
-    return F.xxhash64(*[F.get(F.col("_canon"), at + k) for k in range(width)])
+def _hash(at: Column, width: int, form: str) -> Column:
+    return F.xxhash64(*[F.get(F.col(form), at + k) for k in range(width)])
 
 
 def template_windows(words: DataFrame, width: int) -> DataFrame:
-    """A row per window of canonical words: its hash ``_h`` and start ``_at``, and its raw words ``_slots`` if it has placeholders."""
+    """A row per window of canonical words and form: its hash ``_h`` and start ``_at``, and its raw words ``_slots`` if it has placeholders."""
     marks = F.array(F.lit(NUMBER), F.lit(UNIT), F.lit(NAME))
 
-    def window(at: Column) -> Column:
-        slots = F.when(F.arrays_overlap(F.slice("_canon", at + 1, F.lit(width)), marks), F.slice("_raw", at + 1, F.lit(width)))
-        return F.struct(_hash(at, width).alias("_h"), at.alias("_at"), slots.alias("_slots"))
+    def windows(form: str) -> Column:
+        def window(at: Column) -> Column:
+            slots = F.when(F.arrays_overlap(F.slice(form, at + 1, F.lit(width)), marks), F.slice("_raw", at + 1, F.lit(width)))
+            return F.struct(_hash(at, width, form).alias("_h"), at.alias("_at"), slots.alias("_slots"), F.lit(form == "_canon").alias("_strict"))
 
-    names = [c for c in words.columns if c not in ("_raw", "_canon")]
-    return words.select(*names, F.inline(F.transform(_places(width), window)))
+        return F.transform(_form_places(form, width), window)
+
+    names = [c for c in words.columns if c not in ("_raw", *FORMS)]
+    return words.select(*names, F.inline(F.concat(*map(windows, FORMS))))
 
 
 def _suspects(docs: DataFrame, items: DataFrame, text_col: str, kept: list[Column], width: int, share: float) -> DataFrame:
     """id and text hash of the documents that hold enough of an item's windows, wherever they stand."""
     words = template_words(docs, text_col, kept)
-    windows = words.select("_id", "text_hash", F.explode(F.transform(_places(width), lambda at: _hash(at, width))).alias("_h"))
+
+    def hashes(form: str) -> Column:
+        return F.transform(_form_places(form, width), lambda at: _hash(at, width, form))
+
+    windows = words.select("_id", "text_hash", F.explode(F.concat(*map(hashes, FORMS))).alias("_h"))
     item = ["_id", "text_hash", "_item", "_item_text"]
     found = windows.join(items.select("_item", "_item_text", "_item_at", "_windows", "_h"), "_h").groupBy(*item).agg(
         F.size(F.collect_set("_item_at")).alias("_n"), F.first("_windows").alias("_windows")
@@ -110,8 +136,8 @@ def find_leaks(
     """
     item_key = [F.col(item_col).alias("_item"), F.xxhash64(F.col(item_text_col)).alias("_item_text")]
     items = template_windows(template_words(benchmark, item_text_col, item_key), width).distinct()
-    items = items.select("_item", "_item_text", "_h", F.col("_at").alias("_item_at"), F.col("_slots").alias("_item_slots"))
-    lengths = items.groupBy("_item", "_item_text").agg(F.count("*").alias("_windows"))
+    items = items.select("_item", "_item_text", "_h", F.col("_at").alias("_item_at"), F.col("_slots").alias("_item_slots"), F.col("_strict").alias("_item_strict"))
+    lengths = items.groupBy("_item", "_item_text").agg(F.countDistinct("_item_at").alias("_windows"))
     items = items.join(lengths.select(F.col("_item_text"), "_windows").distinct(), "_item_text")
     if items.count() <= MAX_BROADCAST_WINDOWS:
         items = F.broadcast(items)
@@ -121,19 +147,24 @@ def find_leaks(
     item = ["_id", "text_hash", "_item", "_item_text"]
     aligned = found.withColumn("_shift", F.col("_at") - F.col("_item_at"))
     pairs = F.arrays_zip(F.col("_item_slots").alias("was"), F.col("_slots").alias("now"))
-    runs = aligned.groupBy(*item, "_shift").agg(
+    # Windows without names at sentence openings also make a run of their own, which a name changed only there does not spoil.
+    both = F.when(F.col("_strict") & F.col("_item_strict"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(False)))
+    runs = aligned.withColumn("_run", F.explode(both)).groupBy(*item, "_shift", "_run").agg(
         F.collect_set("_item_at").alias("_found"),
         F.array_distinct(F.flatten(F.collect_set(pairs))).alias("_pairs"),
         F.first("_windows").alias("_windows"),
     )
-    plain = F.transform("_pairs", lambda p: F.struct(F.rtrim(p["was"], F.lit(END_MARKS)).alias("was"), F.rtrim(p["now"], F.lit(END_MARKS)).alias("now")))
+    # The case of the copy does not count: a name may stand there in lower case or capitals.
+    plain = F.transform(
+        "_pairs", lambda p: F.struct(F.rtrim(p["was"], F.lit(END_MARKS)).alias("was"), F.rtrim(F.lower(p["now"]), F.lit(END_MARKS)).alias("now"))
+    )
     runs = runs.withColumn("_pairs", F.array_distinct(plain))
     one_value_each = F.size(F.array_distinct(F.col("_pairs.was"))) == F.size("_pairs")
     leaks = runs.where(one_value_each).groupBy(*item).agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("_found")))).alias("_n"),
         F.first("_windows").alias("_windows"),
         F.greatest(F.min("_shift"), F.lit(0)).cast("long").alias("first_word"),
-        F.max(F.size(F.filter("_pairs", lambda p: p["was"] != p["now"]))).alias("changed_slots"),
+        F.max(F.size(F.filter("_pairs", lambda p: F.lower(p["was"]) != p["now"]))).alias("changed_slots"),
     )
     coverage = F.col("_n") / F.col("_windows")
     return leaks.where(coverage >= share).select(

@@ -136,6 +136,15 @@ def test_leaks_are_found_with_other_numbers_and_names(spark, odd_docs, no_docs):
     assert find_leaks(no_docs, items).count() == 0 and find_leaks(odd_docs, items.limit(0)).count() == 0
 
 
+def test_leaks_are_found_with_names_that_open_sentences_and_in_any_case(spark):
+    item = "Anna has 12 apples. Anna gives 5 to Bert. How many apples does Anna have left?"
+    texts = [item.replace("Anna", "Clara"), ITEM.lower(), ITEM.upper(), f"We read that {item}", item.replace("Anna", "Clara", 1).replace("5", "7")]
+    items = spark.createDataFrame([(1, item), (2, ITEM)], "item_id int, text string")
+    found = find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), items).collect()
+    # The last text changes a name only where it opens the first sentence.
+    assert {(r.doc_id, r.item_id, r.changed_slots) for r in found} == {(0, 1, 1), (1, 2, 0), (2, 2, 0), (3, 1, 0), (4, 1, 1)}
+
+
 def plain_fingerprint(text: str) -> int:
     words = text.encode().lower().split()
     hashes = [xxhash.xxh64_intdigest(b" ".join(words[i : i + 3]), 42) for i in range(max(1, len(words) - 2))] if words else []
@@ -199,7 +208,7 @@ def test_pasted_passages_are_found(spark, no_docs):
 
 def test_similar_passages_are_found_among_others_with_the_same_phrase(spark):
     rng = random.Random(3)
-    phrase, rows = " ".join(rng.choices(RARE, k=24)), []
+    phrase, rows = " ".join(rng.choices(RARE, k=60)), []
     for i in range(150):
         rest = rng.choices(RARE, k=24)
         rows.append((2 * i, f"{phrase} {' '.join(rest)}."))
