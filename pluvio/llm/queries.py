@@ -9,12 +9,15 @@ from pluvio.llm.decontamination import find_leaks
 from pluvio.llm.exact_dedup import mark_copies
 from pluvio.llm.langid import identify_language, train_language_model
 from pluvio.llm.licenses import phrase, scan_licenses
+from pluvio.llm.main_text import extract_main_text
+from pluvio.llm.manifest import leaf_digest, seal_rows
 from pluvio.llm.mixing import mix_sources, quality_weight
+from pluvio.llm.negatives import mine_hard_negatives
 from pluvio.llm.passages import repeated_passages
 from pluvio.llm.quality import LineModel, score_quality, train_line_model
 from pluvio.llm.sharding import assign_shards
 from pluvio.llm.simhash import near_duplicates
-from pluvio.llm.text import filled, token_count
+from pluvio.llm.text import ascii_lower, filled, token_count
 from pluvio.session import cut_lineage, data_path
 
 #: Licence phrases whose every place is counted.
@@ -108,3 +111,24 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages that repeat across documents."""
     return repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's proof in a manifest of the corpus, tested with a third of the texts lower-cased."""
+    columns = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaf = leaf_digest(*columns, F.col("text"))
+    tampered = F.when(_remainder(3) == 0, leaf_digest(*columns, ascii_lower(F.col("text")))).otherwise(leaf)
+    return seal_rows(_table(spark, data_dir, "documents"), leaf, tampered)
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector; every seventh vector takes the next label, as if it were labelled wrongly."""
+    relabelled = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = _table(spark, data_dir, "embeddings").withColumn("label", relabelled)
+    return mine_hard_negatives(vectors, anchors=F.col("vec_id") % 100 == 0)
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = extract_main_text(_table(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
