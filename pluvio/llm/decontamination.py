@@ -5,7 +5,8 @@ not tell whether the word that opens a sentence is a name, and texts in lower
 case or capitals show no names, so words are read in three forms: without
 names, with names inside sentences only, and with every capitalised word as a
 name. Windows of the canonical words of benchmark items are hash-joined with those of the
-documents. A leak is a run of windows at one alignment that covers most of an
+documents. Windows with no more than one plain word would fit any table of numbers or list of names;
+they are compared word for word. A leak is a run of windows at one alignment that covers most of an
 item and replaces each of the item's slot values by one value throughout.
 """
 
@@ -62,15 +63,24 @@ def template_words(docs: DataFrame, text_col: str, kept: list[Column]) -> DataFr
     named = F.transform("_canon", lambda word, i: F.when((word > "@") & capitalised(F.get(raw, i), word), F.lit(NAME)).otherwise(word))
     plain = F.transform("_canon", lambda word, i: F.when(word == NAME, F.get("_low", i)).otherwise(word))
     read = lowered.withColumn("_canon", F.transform("_low", canonical))
-    return read.select(*split.columns, "_canon", named.alias("_named"), plain.alias("_plain"))
+    return read.select(*split.columns, "_low", "_canon", named.alias("_named"), plain.alias("_plain"))
 
 
 FORMS = ("_canon", "_named", "_plain")
+#: The words as they stand, in lower case: the form of windows that are nearly all placeholders.
+EXACT = "_low"
+
+
+def _open(form: str, at: Column, width: int) -> Column:
+    """Whether a window has no more than one plain word; placeholders sort before all words."""
+    return sum(((F.get(form, at + k) < "@").cast("int") for k in range(width)), F.lit(0)) >= width - 1
 
 
 def _form_places(form: str, width: int) -> Column:
-    """Where windows of a form start; of the other forms only those that differ from ``_canon``."""
+    """Where windows of a form start; of the other forms only those that differ from ``_canon``, or that it leaves nearly all open."""
     last = F.size("_canon") - width
+    if form == EXACT:
+        return F.when(last >= 0, F.filter(F.sequence(F.lit(0), last), lambda at: _open("_canon", at, width)))
     if form == "_canon":
         return F.when(last >= 0, F.sequence(F.lit(0), last))
     changed = F.filter(F.sequence(F.lit(0), F.size("_canon") - 1), lambda i: F.get(form, i) != F.get("_canon", i))
@@ -82,29 +92,34 @@ def _hash(at: Column, width: int, form: str) -> Column:
     return F.xxhash64(*[F.get(F.col(form), at + k) for k in range(width)])
 
 
-def template_windows(words: DataFrame, width: int) -> DataFrame:
+def template_windows(words: DataFrame, width: int, forms: tuple[str, ...]) -> DataFrame:
     """A row per window of canonical words and form: its hash ``_h`` and start ``_at``, and its raw words ``_slots`` if it has placeholders."""
     marks = F.array(F.lit(NUMBER), F.lit(UNIT), F.lit(NAME))
 
     def windows(form: str) -> Column:
         def window(at: Column) -> Column:
             slots = F.when(F.arrays_overlap(F.slice(form, at + 1, F.lit(width)), marks), F.slice("_raw", at + 1, F.lit(width)))
-            return F.struct(_hash(at, width, form).alias("_h"), at.alias("_at"), slots.alias("_slots"), F.lit(form == "_canon").alias("_strict"))
+            # Only windows of items are asked whether they are nearly all open; elsewhere the column is dropped unread.
+            loose = _open(form, at, width).alias("_loose")
+            strict = F.lit(form in ("_canon", EXACT)).alias("_strict")
+            return F.struct(_hash(at, width, form).alias("_h"), at.alias("_at"), slots.alias("_slots"), strict, F.lit(form == EXACT).alias("_exact"), loose)
 
         return F.transform(_form_places(form, width), window)
 
-    names = [c for c in words.columns if c not in ("_raw", *FORMS)]
-    return words.select(*names, F.inline(F.concat(*map(windows, FORMS))))
+    names = [c for c in words.columns if c not in ("_raw", EXACT, *FORMS)]
+    return words.select(*names, F.inline(F.concat(*map(windows, forms))))
 
 
-def _suspects(docs: DataFrame, items: DataFrame, text_col: str, kept: list[Column], width: int, share: float) -> DataFrame:
+def _suspects(
+    docs: DataFrame, items: DataFrame, text_col: str, kept: list[Column], width: int, share: float, forms: tuple[str, ...]
+) -> DataFrame:
     """id and text hash of the documents that hold enough of an item's windows, wherever they stand."""
     words = template_words(docs, text_col, kept)
 
     def hashes(form: str) -> Column:
         return F.transform(_form_places(form, width), lambda at: _hash(at, width, form))
 
-    windows = words.select("_id", "text_hash", F.explode(F.concat(*map(hashes, FORMS))).alias("_h"))
+    windows = words.select("_id", "text_hash", F.explode(F.concat(*map(hashes, forms))).alias("_h"))
     item = ["_id", "text_hash", "_item", "_item_text"]
     found = windows.join(items.select("_item", "_item_text", "_item_at", "_windows", "_h"), "_h").groupBy(*item).agg(
         F.size(F.collect_set("_item_at")).alias("_n"), F.first("_windows").alias("_windows")
@@ -135,15 +150,17 @@ def find_leaks(
     are searched again with the places and raw words of their windows.
     """
     item_key = [F.col(item_col).alias("_item"), F.xxhash64(F.col(item_text_col)).alias("_item_text")]
-    items = template_windows(template_words(benchmark, item_text_col, item_key), width).distinct()
+    items = template_windows(template_words(benchmark, item_text_col, item_key), width, (*FORMS, EXACT)).distinct()
+    items = cut_lineage(items.where(F.col("_exact") | ~F.col("_loose")))
+    forms = FORMS if items.where("_exact").isEmpty() else (*FORMS, EXACT)
     items = items.select("_item", "_item_text", "_h", F.col("_at").alias("_item_at"), F.col("_slots").alias("_item_slots"), F.col("_strict").alias("_item_strict"))
     lengths = items.groupBy("_item", "_item_text").agg(F.countDistinct("_item_at").alias("_windows"))
     items = items.join(lengths.select(F.col("_item_text"), "_windows").distinct(), "_item_text")
     if items.count() <= MAX_BROADCAST_WINDOWS:
         items = F.broadcast(items)
     key = [F.col(id_col).alias("_id"), F.xxhash64(filled(text_col)).alias("text_hash")]
-    suspects = cut_lineage(_suspects(docs, items, text_col, key, width, share)).withColumnRenamed("_id", id_col)
-    found = template_windows(template_words(only_rows(docs, suspects, id_col, text_col), text_col, key), width).join(items, "_h")
+    suspects = cut_lineage(_suspects(docs, items, text_col, key, width, share, forms)).withColumnRenamed("_id", id_col)
+    found = template_windows(template_words(only_rows(docs, suspects, id_col, text_col), text_col, key), width, forms).join(items, "_h")
     item = ["_id", "text_hash", "_item", "_item_text"]
     aligned = found.withColumn("_shift", F.col("_at") - F.col("_item_at"))
     pairs = F.arrays_zip(F.col("_item_slots").alias("was"), F.col("_slots").alias("now"))

@@ -1,9 +1,11 @@
 """Conversations rebuilt from messages that quote the messages they answer.
 
-Quote marks give every line its level. The text at level 1 is the message that
-is answered, the text at level 2 the one before it. Normalised passages are
-hashed and joined with the messages' own texts: first together with the level
-below them, so that a common short message is found in its context, then alone.
+Quote marks give every line its level: level 1 is the message that is answered,
+level 2 the one before it, and so on. A message is found by its text together
+with all that it quotes in turn, or else by the quoted passages: each paragraph
+names the latest earlier message that holds it, and the message named most is
+the one answered. So a common short message is found in its own context, and
+replies that quote a part, or several messages, find theirs too.
 Following the links from each last message gives the conversation in reply
 order, without quotes. Links are followed in leaps of 1, 2, 4, ... messages, so
 a long conversation takes few steps and no message but the last keeps its path.
@@ -11,7 +13,7 @@ a long conversation takes few steps and no message but the last keeps its path.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pluvio.llm.groups import HEAVY_SHARE
@@ -19,16 +21,19 @@ from pluvio.llm.text import filled
 from pluvio.session import cut_lineage
 
 MARKS = r"^(?:[ \t]*>)+[ \t]?"
+INTRODUCTION = r"^[> \t]*On .{1,200} wrote:\s*$"
 
 
-def passage(lines: Column, level: int) -> Column:
-    """The text at one quote level, without its marks and without lines that only introduce a quote."""
+def levelled_lines(text: Column) -> Column:
+    """The lines of a message with their quote ``level`` and without its marks; lines that only introduce a quote are left out."""
+    lines = F.filter(F.split(F.regexp_replace(text, "\r\n?", "\n"), "\n"), lambda line: ~line.rlike(INTRODUCTION))
 
-    def at_level(line: Column) -> Column:
+    def read(line: Column) -> Column:
         marks = F.regexp_extract(line, MARKS, 0)
-        return (F.length(marks) - F.length(F.replace(marks, F.lit(">"), F.lit(""))) == level) & ~line.rlike(r"^[> \t]*On .{1,200} wrote:\s*$")
+        level = F.length(marks) - F.length(F.replace(marks, F.lit(">"), F.lit("")))
+        return F.struct(level.alias("level"), F.regexp_replace(line, MARKS, "").alias("text"))
 
-    return F.trim(F.array_join(F.transform(F.filter(lines, at_level), lambda x: F.regexp_replace(x, MARKS, "")), "\n"))
+    return F.transform(lines, read)
 
 
 def _normal(text: Column) -> Column:
@@ -36,8 +41,63 @@ def _normal(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(text), r"[\s\p{P}]+", " "))
 
 
-def _digest(*parts: Column) -> Column:
-    return F.unhex(F.md5(F.concat_ws("\n", *parts)))
+def _at_level(lines: Column, level: Column) -> Column:
+    return F.array_join(F.transform(F.filter(lines, lambda x: x["level"] == level), lambda x: x["text"]), "\n")
+
+
+def _paragraphs(lines: Column, level: int) -> Column:
+    """The normalised paragraphs at one level; lines of other levels part them like blank ones."""
+    text = F.array_join(F.transform(lines, lambda x: F.when(x["level"] == level, x["text"]).otherwise("")), "\n")
+    return F.array_distinct(F.filter(F.transform(F.split(text, r"\n\s*\n"), _normal), lambda x: x != ""))
+
+
+def _histories(lines: Column, top: int) -> Column:
+    """Digests of the text from level ``top`` down to each deeper level, each built on the one before."""
+    levels = F.array_sort(F.array_distinct(F.transform(lines, lambda x: x["level"])))
+
+    def deeper(done: Column, level: Column) -> Column:
+        before = F.element_at(F.concat(F.array(F.lit("")), done), -1)
+        return F.concat(done, F.array(F.md5(F.concat_ws("\n", before, (level - top).cast("string"), _normal(_at_level(lines, level))))))
+
+    return F.aggregate(F.filter(levels, lambda level: level >= top), F.array().cast("array<string>"), deeper)
+
+
+#: Ranges of ids into which the messages that share a very common passage are split.
+RANGES = 256
+#: Rows that a key must have before it is split.
+MANY = 1000.0
+
+
+def latest_holders(asking: DataFrame, holders: DataFrame) -> DataFrame:
+    """``asking`` (key, id, row, weight) with ``holder``, the latest message in ``holders`` (key, id, row) with that key and a smaller id.
+
+    Both sides of a key are sorted by id together. A key that more than a
+    thousandth of all rows share is split into ranges of ids, each of which
+    starts from the last holder before it.
+    """
+    one = F.struct("id", "row")
+    events = cut_lineage(
+        holders.select("key", "id", one.alias("held"), F.lit(None).cast("long").alias("row"), F.lit(0).alias("weight")).union(
+            asking.select("key", "id", F.lit(None).cast("struct<id:bigint,row:bigint>"), "row", "weight")
+        )
+    )
+    low, high, total = events.agg(F.min("id"), F.max("id"), F.count("*")).first()
+    heavy = cut_lineage(events.groupBy("key").agg(F.count("*").alias("_n")).where(F.col("_n") > max((total or 0) * HEAVY_SHARE, MANY)).select("key"))
+
+    def latest(rows: DataFrame, *part: str) -> DataFrame:
+        earlier = Window.partitionBy(*part).orderBy("id").rangeBetween(Window.unboundedPreceding, -1)
+        return rows.withColumn("holder", F.max("held").over(earlier)).where("row is not null")
+
+    columns = ["row", "weight", "holder"]
+    found = latest(events.join(F.broadcast(heavy), "key", "left_anti"), "key").select(*columns)
+    if not heavy.isEmpty():
+        share = (F.col("id") - F.lit(low)).cast("double") / F.lit(float(high - low + 1))
+        ranged = events.join(F.broadcast(heavy), "key").withColumn("range", F.floor(share * RANGES).cast("int"))
+        before = Window.partitionBy("key").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+        starts = ranged.groupBy("key", "range").agg(F.max("held").alias("_last")).withColumn("_start", F.max("_last").over(before)).drop("_last")
+        split = latest(ranged, "key", "range").join(F.broadcast(starts), ["key", "range"])
+        found = found.union(split.select("row", "weight", F.coalesce("holder", "_start").alias("holder")))
+    return found.where("holder is not null")
 
 
 def _referenced(rows: DataFrame, key: str, table: DataFrame, table_key: str) -> DataFrame:
@@ -54,63 +114,71 @@ def _referenced(rows: DataFrame, key: str, table: DataFrame, table_key: str) ->
     return hot.unionByName(rows.join(F.broadcast(heavy), key, "left_anti").join(named, key))
 
 
+#: A passage found with all that it quotes outweighs any number of single paragraphs.
+WHOLE = 1 << 20
+
+
+def parents(messages: DataFrame) -> DataFrame:
+    """row, up: every message of ``messages`` (row, id, lines) that answers an earlier one, and that one."""
+    said = _normal(_at_level(F.col("lines"), F.lit(0))) != ""
+    own, quoted = _paragraphs(F.col("lines"), 0), _paragraphs(F.col("lines"), 1)
+    keyed = cut_lineage(
+        messages.select(
+            "row", "id",
+            F.when(said, F.concat(_histories(F.col("lines"), 0), F.transform(own, lambda p: F.md5(F.concat(F.lit("p"), p))))).alias("held"),
+            F.array_compact(F.array(F.when(F.size(quoted) > 0, F.element_at(_histories(F.col("lines"), 1), -1)))).alias("whole"),
+            F.transform(quoted, lambda p: F.md5(F.concat(F.lit("p"), p))).alias("parts"),
+        )
+    )
+    holders = keyed.select("id", "row", F.explode("held").alias("key")).withColumn("key", F.unhex("key"))
+    asks = keyed.select("id", "row", F.explode("whole").alias("key"), F.lit(WHOLE).alias("weight")).union(
+        keyed.select("id", "row", F.explode("parts").alias("key"), F.lit(1).alias("weight"))
+    )
+    found = latest_holders(asks.withColumn("key", F.unhex("key")), holders)
+    votes = found.groupBy("row", "holder").agg(F.sum("weight").alias("votes"))
+    return votes.groupBy("row").agg(F.max_by("holder", F.struct("votes", "holder"))["row"].alias("up"))
+
+
 def link_quotations(
     messages: DataFrame, id_col: str = "message_id", role_col: str = "role", text_col: str = "text"
 ) -> DataFrame:
     """One row per conversation that ends in a message nobody quotes.
 
     Returns ``conversation_id`` (id of the last message), ``copies`` (how many
-    messages are the same in text and context as the last one), ``n_turns``,
-    ``message_ids`` and ``messages`` (role and content, first message first).
-    Ids must grow with time; a message answers an earlier one only. Messages
-    with equal text and context are one; the smallest id stands for them.
-    Quotes of unknown messages are dropped and start a conversation. Null and
-    empty texts are messages with empty content that nobody can quote; rows
-    with a null id are left out, as nothing can refer to them; different
-    messages with the same id are all kept; an empty table gives no rows; other
-    columns are not read.
+    rows repeat the last one), ``n_turns``, ``message_ids`` and ``messages`` (role
+    and content, first message first). Ids are whole numbers that grow with
+    time; a message answers an earlier one only, and of several that fit
+    equally well the latest. Quotes of unknown messages are dropped and start a
+    conversation. Null and empty texts are messages with empty content that
+    nobody can quote; rows with a null id are left out, as nothing can refer to
+    them; rows equal in id, role and text are one message; different messages
+    with the same id are all kept; an empty table gives no rows; other columns
+    are not read.
     """
-    lines = F.split(F.regexp_replace(filled(text_col), "\r\n?", "\n"), "\n")
-    split = messages.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).alias("id"), F.col(role_col).alias("role"), *[passage(lines, k).alias(f"_level{k}") for k in range(3)]
-    )
-    own, quoted, earlier = (_normal(F.col(f"_level{k}")) for k in range(3))
-    rows = cut_lineage(
-        split.select(
-            "id", "role", F.col("_level0").alias("content"), _digest(own, quoted).alias("context"),
-            F.when(own != "", _digest(own)).alias("plain"),
-            F.when(quoted != "", _digest(quoted, earlier)).alias("to_context"), F.when(quoted != "", _digest(quoted)).alias("to_plain"),
-            F.monotonically_increasing_id().alias("row"),
+    kept = messages.where(F.col(id_col).isNotNull())
+    split = cut_lineage(
+        kept.select(
+            F.col(id_col).cast("long").alias("id"), F.col(role_col).alias("role"), levelled_lines(filled(text_col)).alias("lines"),
+            F.xxhash64(F.col(role_col), filled(text_col)).alias("said"), F.monotonically_increasing_id().alias("row"),
         )
     )
-    # Ties between rows with equal id and context are settled by what they say, not by where they are stored.
-    first = F.min(F.struct("id", F.xxhash64("role", "content").alias("tie"), "row", "plain", "to_context", "to_plain")).alias("m")
-    nodes = cut_lineage(rows.groupBy("context").agg(first, F.count("*").alias("copies")).select("context", "copies", "m.*").drop("tie"))
-    said = nodes.where("plain is not null").select("context", "plain", F.struct("id", "row").alias("parent"))
-    by_plain = said.groupBy("plain").agg(F.min("parent").alias("parent"))
-    quoting = nodes.select("row", "id", "to_context", "to_plain").where("to_plain is not null")
-
-    def answers(asking: DataFrame, key: str, table: DataFrame, table_key: str) -> DataFrame:
-        """row, up: messages and the earlier one that they answer."""
-        found = _referenced(asking, key, table.select(table_key, "parent"), table_key)
-        return cut_lineage(found.where("parent.id < id").select("row", F.col("parent.row").alias("up")))
-
-    exact = answers(quoting, "to_context", said, "context")
-    rest = cut_lineage(quoting.join(exact.select("row"), "row", "left_anti"))
-    parents = exact.union(answers(rest, "to_plain", by_plain, "plain"))
+    # Of rows that repeat, links name the last one, so that it stands for them all.
+    once = cut_lineage(split.groupBy("id", "said").agg(F.max("row").alias("row"), F.count("*").alias("copies")).drop("id", "said"))
+    links = cut_lineage(parents(split))
 
     # leaps[k] leads from a message to the one 2**k before it.
-    leaps, further = [], parents
+    leaps, further = [], links
     while not further.isEmpty():
         leaps.append(further)
         onward = further.select(F.col("row").alias("_from"), F.col("up").alias("_up"))
         further = cut_lineage(_referenced(further, "up", onward, "_from").select("row", F.col("_up").alias("up")))
-    last = nodes.join(parents.select(F.col("up").alias("row")).distinct(), "row", "left_anti")
+    last = once.join(links.select(F.col("up").alias("row")).distinct(), "row", "left_anti")
     turns = last.select(F.col("row").alias("end"), "copies", F.col("row").alias("message"), F.lit(0).cast("long").alias("back"))
     for k in reversed(range(len(leaps))):
         before = _referenced(turns, "message", leaps[k], "row").select("end", "copies", F.col("up").alias("message"), F.col("back") + (1 << k))
         turns = cut_lineage(turns.union(before))
-    spoken = _referenced(turns, "message", rows.select("row", "id", "role", "content"), "row")
+    content = F.trim(_at_level(F.col("lines"), F.lit(0))).alias("content")
+    spoken = _referenced(turns, "message", split.select("row", "id", "role", content), "row")
     ordered = F.array_sort(F.collect_list(F.struct((-F.col("back")).alias("turn"), "id", "role", "content")))
     return spoken.groupBy("end").agg(F.first("copies").alias("copies"), ordered.alias("_turns")).select(
         F.element_at("_turns", -1)["id"].alias("conversation_id"),

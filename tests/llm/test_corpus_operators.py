@@ -271,7 +271,7 @@ def test_quoted_messages_become_conversations(spark):
         (5, "assistant", "Good morning.\n> Hello there"), (6, "user", "Yes.\n> never sent"), (7, "user", None), (None, "user", "lost"),
     ]
     found = link_quotations(spark.createDataFrame(rows, "message_id long, role string, text string")).collect()
-    assert {r.conversation_id: r.message_ids for r in found} == {3: [1, 2, 3], 5: [1, 5], 6: [6], 7: [7]}
+    assert {r.conversation_id: r.message_ids for r in found} == {3: [1, 2, 3], 5: [4, 5], 6: [6], 7: [7]}
     assert [m.content for m in next(r for r in found if r.conversation_id == 3).messages][::2] == ["Hello there", "A map."]
     assert link_quotations(spark.createDataFrame([], "message_id long, role string, text string")).count() == 0
 
