@@ -2,7 +2,10 @@
 
 Each stage takes the session, the documents that the stage before it kept, and
 the folder with the ``labels`` and ``benchmark`` tables. All stages but the last
-return the columns of the documents.
+return the columns of the documents, whatever they are called.
+
+Null texts count as empty; repeated rows are kept or dropped like any others,
+except that one of each group of copies stays; an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -39,9 +42,10 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeats or leaves out documents so that the sources have their target weights."""
-    sized = docs.withColumn("_size", token_count("text")).withColumn("_quality", quality_weight("text", "_size"))
-    mixed = mix_sources(sized, size="_size", quality="_quality").where("copies > 0")
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_doc")
+    sized = docs.select(row, "source", "text", token_count("text").alias("size"))
+    mixed = mix_sources(sized.select("_doc", "source", "size", quality_weight("text", "size").alias("quality")))
+    return mixed.where("copies > 0").select("_doc", F.explode(F.sequence(F.lit(1), "copies"))).select("_doc.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
