@@ -13,7 +13,6 @@ from pluvio.operators import network as N
 from pluvio.operators import readings as R
 from pluvio.plans import feeds
 from pluvio.session import cut_lineage
-from pluvio.sources import sinks
 from pluvio.sources.tables import Tables
 
 #: Amounts that differ by no more than this are the same.
@@ -102,15 +101,17 @@ def daily_station_merge(spark: SparkSession, base) -> DataFrame:
     return Network(spark, base).merged
 
 
-def late_data_revisions(spark: SparkSession, base, lateness_s: int = DAY_S) -> DataFrame:
-    """Station-days whose merged value changes once late readings are in: the first value against the final one."""
-    t = base if isinstance(base, Tables) else Tables(spark, base)
-    on_time = t.replaced(
+def on_time_tables(t: Tables, lateness_s: int = DAY_S) -> Tables:
+    """The tables as they stood before late rows arrived."""
+    return t.replaced(
         hads_feed=R.on_time(t["hads_feed"], "obs_time", lateness_s), mesonet_feed=R.on_time(t["mesonet_feed"], "date_time", lateness_s)
     )
+
+
+def revisions(first: DataFrame, final: DataFrame) -> DataFrame:
+    """Station-days that differ between two merged daily tables: added, removed or changed."""
     sides = [
-        Network(spark, tables).merged.select("skn", "obs_date", F.struct("rf_mm", "provider", "source_id").alias(side))
-        for side, tables in (("first", on_time), ("final", t))
+        merged.select("skn", "obs_date", F.struct("rf_mm", "provider", "source_id").alias(side)) for side, merged in (("first", first), ("final", final))
     ]
     differs = (
         (F.abs(F.col("first.rf_mm") - F.col("final.rf_mm")) > REVISION_MM)
@@ -125,6 +126,12 @@ def late_data_revisions(spark: SparkSession, base, lateness_s: int = DAY_S) -> D
     )
 
 
+def late_data_revisions(spark: SparkSession, base, lateness_s: int = DAY_S) -> DataFrame:
+    """Station-days whose merged value changes once late readings are in: the first value against the final one."""
+    t = base if isinstance(base, Tables) else Tables(spark, base)
+    return revisions(Network(spark, on_time_tables(t, lateness_s)).merged, Network(spark, t).merged)
+
+
 def unknown_station_register(spark: SparkSession, base, previous: DataFrame | None = None) -> DataFrame:
     """Provider ids reporting daily totals but missing from the station table."""
     net = Network(spark, base)
@@ -201,33 +208,3 @@ def regional_daily_summary(spark: SparkSession, base) -> DataFrame:
         F.max("rf_mm").alias("max_mm"),
         F.avg(F.when(F.col("rf_mm") > 0, 1.0).otherwise(0.0)).alias("wet_share"),
     )
-
-
-STATION_META = ["station_name", "observer", "network", "island", "elev_m", "lat", "lon"]
-
-
-def daily_matrix_export(spark: SparkSession, base, month: str = "2024-02", extra: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Station-by-day matrices of the month with station metadata, one column per day.
-
-    Always the raw value and its provider; ``extra`` adds further measures
-    (e.g. flag, probability, screened and filled values) as long
-    ``skn, obs_date, value`` tables. The result stacks the matrices with a
-    ``measure`` column; values are text so the matrices share one schema.
-    """
-    net = Network(spark, base)
-    (first, last), = N.month_bounds([month])
-    days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
-    month_rows = net.merged.where(F.col("obs_date").between(F.lit(first), F.lit(last)))
-    measures = {
-        "raw": month_rows.select("skn", "obs_date", F.col("rf_mm").cast("string").alias("value")),
-        "source": month_rows.select("skn", "obs_date", F.col("provider").alias("value")),
-    }
-    for name, df in (extra or {}).items():
-        measures[name] = df.select("skn", "obs_date", F.col("value").cast("string").alias("value"))
-    out = None
-    for name, long in measures.items():
-        wide = sinks.to_wide(long, net.stations, "value", days, STATION_META).select(
-            F.lit(name).alias("measure"), "*"
-        )
-        out = wide if out is None else out.unionByName(wide)
-    return out

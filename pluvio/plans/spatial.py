@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,6 +23,8 @@ GRID_PARAMS = [
 ]
 DECLUSTER_RADIUS_M = 500.0
 NEAR_STATION_M = 1000.0
+#: Adds ``score`` and ``flagged`` to neighbour features.
+Scorer = Callable[[DataFrame], DataFrame]
 
 
 class Spatial(Monthly):
@@ -29,20 +32,26 @@ class Spatial(Monthly):
 
     With ``screened`` the values that outlier screening removes become gaps
     before filling, so they reach neither totals nor maps, and never donate.
+    ``scorer`` tells suspect values (default: the percentile rule); see ``forest_scorer``.
     """
 
-    def __init__(self, *args, screened: bool = False, **kwargs):
+    def __init__(self, *args, screened: bool = False, scorer: Scorer | None = None, **kwargs):
         super().__init__(*args, **kwargs)
         self.screened = screened
+        self.scorer = scorer or SC.rule_scorer()
         self._kpoints: dict = {}
 
     @cached_property
-    def removed(self) -> DataFrame:
-        """Station-days of the job's months that the percentile rule removes."""
+    def screening(self) -> DataFrame:
+        """Every reporting station-day of the job's months with its score and whether it is removed."""
         months = [first for first, _ in self.bounds]
         points = self._located(self.reporting().where(F.trunc("obs_date", "month").isin(months)))
-        result, _ = SC.screen(points, SC.rule_scorer())
-        return cut_lineage(result.where("status = 'removed'").select("skn", "obs_date"))
+        return cut_lineage(SC.screen(points, self.scorer)[0])
+
+    @cached_property
+    def removed(self) -> DataFrame:
+        """Station-days of the job's months that screening removes."""
+        return self.screening.where("status = 'removed'").select("skn", "obs_date")
 
     @cached_property
     def values(self) -> DataFrame:
@@ -182,27 +191,6 @@ def screened_totals(job: Spatial) -> DataFrame:
     return job.totals().join(counts, ["skn", "month"]).select("skn", "month", "rf_mm", "n_days", "n_filled", "n_removed")
 
 
-def portal_records(spark: SparkSession, base, months=DEFAULT_MONTHS) -> DataFrame:
-    """One record per published value for the data portal: raw days, filled days and monthly totals."""
-    job = Spatial(spark, base, months, screened=True)
-    parts = [
-        (job.merged, "obs_date", "day", "raw"), (job.filled(), "obs_date", "day", "partial"), (job.totals(), "month", "month", "partial"),
-    ]
-    records = [
-        df.where("rf_mm is not null").select(
-            F.col("skn").alias("station_id"), F.lit("***").alias("datatype"), F.lit("new").alias("production"),
-            F.lit(period).alias("period"), F.lit(fill).alias("fill"), F.col(date).alias("date"), F.col("rf_mm").alias("value"),
-        )
-        for df, date, period, fill in parts
-    ]
-    return records[0].union(records[1]).union(records[2])
-
-
-def new_records(records: DataFrame, loaded: DataFrame) -> DataFrame:
-    """The records that are not loaded yet; a loaded one is kept as it is."""
-    return records.join(loaded, ["station_id", "period", "fill", "date"], "left_anti")
-
-
 def on_days(spark: SparkSession, base, days: list | None) -> Spatial:
     """The network's views over some local days only (default: all), from the feed rows that these days need."""
     if not days:
@@ -275,12 +263,13 @@ def mosaic_grids(spark: SparkSession, base, month: int = 1) -> DataFrame:
     return GR.mosaic(layers, t.grid_spec)
 
 
-
 def labelled_features(job: Spatial) -> DataFrame:
     """Reviewed station-days with neighbour features, the station's own value replaced by the reviewed one."""
     labels = job.t["qc_labels"].select("skn", "obs_date", F.col("rf_mm").alias("label_mm"), "is_bad").distinct()
-    feats = SC.neighbour_features(job.reporting_points())
-    rows = feats.join(labels, ["skn", "obs_date"]).join(job.station_cells.select("skn", *GRID_PARAMS), "skn", "left")
+    # Only region-days with a reviewed station need neighbours.
+    reviewed = labels.join(job.regions, "skn").select("region", "obs_date").distinct()
+    points = cut_lineage(job._located(job.reporting().join(reviewed, ["region", "obs_date"], "left_semi")))
+    rows = SC.neighbour_features(points).join(labels, ["skn", "obs_date"]).join(job.station_cells.select("skn", *GRID_PARAMS), "skn", "left")
     rows = SC.with_percentiles(rows.withColumn("rf_mm", F.col("label_mm")))
     return CL.flatten(rows).withColumn("value_class", CL.value_class("rf_mm"))
 
@@ -293,24 +282,29 @@ def train_qc_classifier(spark: SparkSession, base, model_dir: str | None = None)
     job = Spatial(spark, base)
     rows = labelled_features(job)
     if model_dir:
-        CL.fit_models(rows, model_dir=model_dir)
+        CL.fit_forests(rows, model_dir=model_dir)
     return CL.out_of_fold(rows)
 
 
-def qc_models(job: Spatial, model_dir: str | None) -> dict:
+def qc_forests(job: Spatial, model_dir: str | None) -> DataFrame:
     """The forests that ``train_qc_classifier`` saved in ``model_dir``, or newly trained ones without it."""
-    return CL.load_models(job.spark, model_dir) if model_dir else CL.fit_models(labelled_features(job))
+    return CL.load_forests(job.spark, model_dir) if model_dir else CL.fit_forests(labelled_features(job))
+
+
+def forest_scorer(forests: DataFrame) -> Scorer:
+    """Scores neighbour features with trained forests."""
+    forests = cut_lineage(forests)
+    return lambda features: CL.score(features, forests)
 
 
 def score_station_days(spark: SparkSession, base, model_dir: str | None = None) -> DataFrame:
     """Bad-value probability and flag for every reporting station-day with ten neighbours, by saved or new forests."""
     job = Spatial(spark, base)
-    scored = CL.score(SC.neighbour_features(job.reporting_points()), qc_models(job, model_dir))
+    scored = CL.score(SC.neighbour_features(job.reporting_points()), qc_forests(job, model_dir))
     return scored.select("skn", "obs_date", "region", "rf_mm", "value_class", "p_bad", "flagged")
 
 
 def screen_daily_outliers(spark: SparkSession, base, model_dir: str | None = None) -> DataFrame:
     """Iterative per region-day removal of the most suspect station, scored by saved or new forests."""
     job = Spatial(spark, base)
-    models = qc_models(job, model_dir)
-    return SC.screen(job.reporting_points(), lambda feats: CL.score(feats, models))[0]
+    return SC.screen(job.reporting_points(), forest_scorer(qc_forests(job, model_dir)))[0]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from pluvio.functions.columns import haversine_py
@@ -117,6 +118,8 @@ def test_saved_forests_load_and_score_the_same(spark, tmp_path):
     """One forest per region and value class is saved, and the loaded forests give the same probabilities."""
     import random
 
+    from pyspark.ml import PipelineModel
+    from pyspark.ml.functions import vector_to_array
     from pyspark.sql import functions as F
 
     from pluvio.operators import classifier as CL
@@ -137,17 +140,18 @@ def test_saved_forests_load_and_score_the_same(spark, tmp_path):
     feats = spark.createDataFrame(rows, schema).withColumn("obs_date", F.lit("2024-01-02").cast("date"))
     labelled = CL.flatten(feats).withColumn("value_class", CL.value_class("rf_mm"))
     folder = str(tmp_path / "models")
-    fitted = CL.fit_models(labelled, trees=5, depth=3, model_dir=folder)
-    loaded = CL.load_models(spark, folder)
-    assert set(loaded) == set(fitted) and len(fitted) >= 2
+    fitted = CL.fit_forests(labelled, trees=5, depth=3, model_dir=folder)
+    assert fitted.count() >= 2
     assert spark.read.parquet(f"{folder}/training_rows").count() == labelled.where("value_class is not null").count()
-    scored = CL.score(feats, fitted)
+    scored = CL.score(feats, CL.load_forests(spark, folder))
     # Region AA has no bad rows to learn from, so its rows come back without a probability.
     assert scored.count() == feats.count() and scored.where("(p_bad is null) != (region = 'AA')").isEmpty()
-    shuffled = CL.fit_models(labelled.repartition(3, "f_lon"), trees=5, depth=3)
-    again = CL.score(feats, shuffled).select("skn", "obs_date", "p_bad")
-    assert scored.select("skn", "obs_date", "p_bad").exceptAll(again).isEmpty()
-    for key in fitted:
-        a = CL.score(feats, {key: fitted[key]}).where(F.col("p_bad").isNotNull()).select("skn", "p_bad")
-        b = CL.score(feats, {key: loaded[key]}).where(F.col("p_bad").isNotNull()).select("skn", "p_bad")
-        assert a.count() > 0 and a.exceptAll(b).count() == 0
+    again = {r.skn: r.p_bad for r in CL.score(feats, CL.fit_forests(labelled.repartition(3, "f_lon"), trees=5, depth=3)).collect()}
+    got = {r.skn: r.p_bad for r in scored.collect()}
+    assert got == pytest.approx(again)
+    # The table of nodes gives MLlib's own probabilities.
+    for r in fitted.collect():
+        model = PipelineModel.load(f"{folder}/region={r.region}/value_class={r.value_class}")
+        own = model.transform(labelled.where((F.col("region") == r.region) & (F.col("value_class") == r.value_class)))
+        want = {r.skn: r.p for r in own.select("skn", F.element_at(vector_to_array("prob"), 2).alias("p")).collect()}
+        assert len(want) > 5 and {skn: got[skn] for skn in want} == pytest.approx(want)
