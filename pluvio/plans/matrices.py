@@ -91,6 +91,8 @@ def load_portal(spark: SparkSession, out: str) -> int:
     records = spark.createDataFrame([], PORTAL_RECORD)
     for table, measure, period, fill in PORTAL_MEASURES:
         for part in files.child_names(spark, os.path.join(out, table)):
+            if f"measure={measure}" not in files.child_names(spark, os.path.join(out, table, part)):
+                continue
             # Each month has day columns of its own.
             wide = spark.read.parquet(os.path.join(out, table, part)).where(F.col("measure") == measure)
             records = records.union(portal_row(sinks.read_wide(wide, ["skn"]), period, fill, "obs_date", "value"))
