@@ -27,7 +27,9 @@ from pluvio.session import cut_lineage, data_path
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that the quality classifier rejects; it learns from the labelled documents among these."""
     model = quality_model(docs, spark.read.parquet(data_path(data_dir, "labels")))
-    return score_quality(docs, model, name="_score").where(F.col("_score") >= LEAST_QUALITY).drop("_score")
+    # Longer than any name in use.
+    score = f"{max(docs.columns, key=len)}_score"
+    return score_quality(docs, model, name=score).where(F.col(f"`{score}`") >= LEAST_QUALITY).drop(score)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
