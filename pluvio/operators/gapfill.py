@@ -14,27 +14,13 @@ MIN_SHARED_DAYS = 1100
 RATIO_BOUNDS = (0.3, 2.7)
 
 
-def fill_gaps(
-    calendar: DataFrame,
-    donors: DataFrame,
-    observed: DataFrame,
-    n: int = MAX_DONORS,
-    dry_below: float | None = None,
-) -> DataFrame:
-    """Fill NULL station-days from up to ``n`` donors that reported that day.
-
-    ``calendar``: ``month, as_of, skn, obs_date, rf_mm`` (one row per station-day to fill or keep).
-    ``donors``: ``target_skn, donor_skn, spearman, ratio``, ranked by falling
-    Spearman (NULL last), then donor key. ``observed``: ``skn, obs_date, rf_mm``,
-    the observed values donors may give; filled values never donate.
-    The fill is the mean of ``ratio × donor value``; with ``dry_below`` set, a
-    first used donor below it makes the fill 0. Observed values are never changed.
+def donor_fills(gaps: DataFrame, donors: DataFrame, observed: DataFrame, n: int = MAX_DONORS, dry_below: float | None = None) -> DataFrame:
+    """What the donors give for each station-day in ``gaps`` (``skn, obs_date``): ``_fill``, and ``_n`` donors used.
 
-    Returns ``month, as_of, skn, obs_date, rf_mm, filled, n_donors`` after dropping
-    stations that have no value at all in the month.
+    The other arguments are as in ``fill_gaps``. Station-days without a usable
+    donor have no row. A station is never its own donor.
     """
-    donors = donors.select("target_skn", "donor_skn", "spearman", "ratio").distinct()
-    gaps = calendar.where(F.col("rf_mm").isNull()).select("month", "skn", "obs_date")
+    donors = donors.where("target_skn != donor_skn").select("target_skn", "donor_skn", "spearman", "ratio").distinct()
     offers = (
         gaps.join(donors, gaps.skn == donors.target_skn)
         .join(
@@ -53,6 +39,30 @@ def fill_gaps(
     )
     if dry_below is not None:
         fills = fills.withColumn("_fill", F.when(F.col("_first") < dry_below, F.lit(0.0)).otherwise(F.col("_fill")))
+    return fills.drop("_first")
+
+
+def fill_gaps(
+    calendar: DataFrame,
+    donors: DataFrame,
+    observed: DataFrame,
+    n: int = MAX_DONORS,
+    dry_below: float | None = None,
+) -> DataFrame:
+    """Fill NULL station-days from up to ``n`` donors that reported that day.
+
+    ``calendar``: ``month, as_of, skn, obs_date, rf_mm`` (one row per station-day to fill or keep).
+    ``donors``: ``target_skn, donor_skn, spearman, ratio``, ranked by falling
+    Spearman (NULL last), then donor key. ``observed``: ``skn, obs_date, rf_mm``,
+    the observed values donors may give; filled values never donate.
+    The fill is the mean of ``ratio × donor value``; with ``dry_below`` set, a
+    first used donor below it makes the fill 0. Observed values are never changed.
+
+    Returns ``month, as_of, skn, obs_date, rf_mm, filled, n_donors`` after dropping
+    stations that have no value at all in the month.
+    """
+    gaps = calendar.where(F.col("rf_mm").isNull()).select("skn", "obs_date")
+    fills = donor_fills(gaps, donors, observed, n, dry_below)
     out = calendar.select("month", "as_of", "skn", "obs_date", "rf_mm").join(fills, ["skn", "obs_date"], "left")
     gap = F.col("rf_mm").isNull()
     out = out.select(
@@ -68,6 +78,29 @@ def fill_gaps(
     return out.withColumn("_any", has_any).where(F.col("_any") > 0).drop("_any")
 
 
+def fill_accuracy(calendar: DataFrame, donors: DataFrame, observed: DataFrame, dry_below: float | None = None) -> DataFrame:
+    """How close fills come to the truth, per station and month: each observed value against what its donors would give.
+
+    Arguments are as in ``fill_gaps``. ``n_observed`` counts the observed
+    values and ``n_tested`` those with a usable donor; mean absolute error,
+    root mean squared error, bias (observed − predicted) and squared
+    correlation are over the tested ones, and NULL without any. The
+    correlation is NULL as well when either side is constant.
+    """
+    kept = calendar.where(F.col("rf_mm").isNotNull()).select("skn", "month", "obs_date", "rf_mm")
+    tested = kept.join(donor_fills(kept.select("skn", "obs_date"), donors, observed, dry_below=dry_below), ["skn", "obs_date"], "left")
+    error = F.col("rf_mm") - F.col("_fill")
+    r = correlation(F.when(F.col("_fill").isNotNull(), F.col("rf_mm")), F.col("_fill"))
+    return tested.groupBy("skn", "month").agg(
+        F.count("*").alias("n_observed"),
+        F.count("_fill").alias("n_tested"),
+        F.avg(F.abs(error)).alias("mae_mm"),
+        F.sqrt(F.avg(error * error)).alias("rmse_mm"),
+        F.avg(error).alias("bias_mm"),
+        (r * r).alias("rsq"),
+    )
+
+
 def fill_summary(before: DataFrame, after: DataFrame) -> DataFrame:
     """Per day: missing and present counts before and after filling, shares and changes in percent."""
     b = before.groupBy("obs_date").agg(

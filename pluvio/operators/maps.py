@@ -5,7 +5,7 @@ Every step is a Spark aggregate or window keyed by ``(month, region, candidate)`
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pluvio.functions.columns import correlation, quality_label
@@ -143,8 +143,9 @@ def scored(validation: DataFrame) -> DataFrame:
     return validation.withColumn("score", (middle[0] + middle[1]) / 2)
 
 
-def _tie_order(fallback: bool) -> list[F.Column]:
-    order = [F.col("score").desc_nulls_last()]
+def _tie_order(fallback: bool, prefer_free: bool = False) -> list[F.Column]:
+    order = [F.col("candidate").endswith("_free").desc()] if prefer_free else []
+    order.append(F.col("score").desc_nulls_last())
     if fallback:
         order.append(F.col("p_ugly").asc_nulls_last())
     return order + [
@@ -155,14 +156,17 @@ def _tie_order(fallback: bool) -> list[F.Column]:
     ]
 
 
-def select_best(validation: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """Best clean map per group by score; groups without a clean map rank all maps."""
+def select_best(validation: DataFrame, by: list[str] | None = None, prefer_free: bool = False) -> DataFrame:
+    """Best clean map per group by score; groups without a clean map rank all maps.
+
+    With ``prefer_free`` a clean map whose variogram was fitted without presets wins outright.
+    """
     by = by or ["month", "region"]
     v = scored(validation)
     g = Window.partitionBy(*by)
     v = v.withColumn("_clean", F.max((F.col("map_class") == "notUgly").cast("int")).over(g) == 1)
     pool = v.where(~F.col("_clean") | (F.col("map_class") == "notUgly"))
-    clean_w = Window.partitionBy(*by).orderBy(*_tie_order(False))
+    clean_w = Window.partitionBy(*by).orderBy(*_tie_order(False, prefer_free))
     fall_w = Window.partitionBy(*by).orderBy(*_tie_order(True))
     pos = F.when(F.col("_clean"), F.row_number().over(clean_w)).otherwise(F.row_number().over(fall_w))
     best = pool.withColumn("_pos", pos).where(F.col("_pos") == 1)
@@ -245,3 +249,18 @@ def model_classifier(model, names: list[str], threshold: float = 0.5):
         )
 
     return classify
+
+
+def save_classifier(model, names: list[str], path: str) -> None:
+    """Writes a forest of ``fit_map_classifier``, with its feature names, to the folder ``path``."""
+    spark = SparkSession.getActiveSession()
+    model.write().overwrite().save(f"{path}/forest")
+    spark.createDataFrame([(i, name) for i, name in enumerate(names)], "i int, name string").write.mode("overwrite").parquet(f"{path}/names")
+
+
+def load_classifier(path: str):
+    """The classifier that ``save_classifier`` wrote."""
+    from pyspark.ml import PipelineModel
+
+    rows = SparkSession.getActiveSession().read.parquet(f"{path}/names").orderBy("i").collect()
+    return model_classifier(PipelineModel.load(f"{path}/forest"), [r.name for r in rows])

@@ -24,6 +24,8 @@ from pluvio.functions.columns import DAY_S, LOCAL_OFFSET_S, day_close_seconds, l
 from pluvio.session import cut_lineage
 
 MM_PER_INCH = 25.4
+# Dry time that ends a rain event.
+EVENT_DRY_S = 6 * 3600
 # Variable names of the precipitation series in each feed.
 HADS_PRECIP_VAR = "PC"
 MESONET_PRECIP_VAR = "precip_accum_five_minute_set_1"
@@ -98,6 +100,28 @@ def mesonet_readings(feed: DataFrame) -> DataFrame:
     return first_transmission(usable_mesonet(feed))
 
 
+def rain_events(readings: DataFrame, dry_s: int = EVENT_DRY_S, interval_s: int = 300) -> DataFrame:
+    """Runs of wet readings of a station that are less than ``dry_s`` seconds apart.
+
+    ``readings``: ``source_id, obs_time, value``, one row per station and
+    interval end; only amounts above 0 count. An event starts one interval
+    before its first reading. ``peak_hour_mm`` is the largest sum over the hour
+    up to any of its readings.
+    """
+    wet = readings.where(F.col("value") > 0).select("source_id", "value", F.unix_micros("obs_time").alias("_us"))
+    station = Window.partitionBy("source_id").orderBy("_us")
+    starts = F.coalesce(F.col("_us") - F.lag("_us").over(station) >= dry_s * 1_000_000, F.lit(True))
+    events = wet.withColumn("_starts", starts).withColumn("_event", F.count_if("_starts").over(station))
+    hour = Window.partitionBy("source_id", "_event").orderBy("_us").rangeBetween(1 - 3_600_000_000, 0)
+    return events.withColumn("_hour", F.sum("value").over(hour)).groupBy("source_id", "_event").agg(
+        F.timestamp_micros(F.min("_us") - interval_s * 1_000_000).alias("start_time"),
+        F.timestamp_micros(F.max("_us")).alias("end_time"),
+        F.count("*").alias("n_wet"),
+        F.sum("value").alias("rf_mm"),
+        F.max("_hour").alias("peak_hour_mm"),
+    ).drop("_event")
+
+
 def madis_readings(feed: DataFrame) -> DataFrame:
     """Kept MADIS readings after the per-day variable choice.
 

@@ -119,6 +119,23 @@ MESONET_DAILY_TOTALS_SQL = with_ctes(
 FROM meso_days WHERE coverage >= 0.95""",
 )
 
+RAIN_EVENTS_SQL = with_ctes(
+    MESONET_ROWS_SQL,
+    """wet AS (SELECT source_id, timezone('UTC', obs_time) AS t, mm FROM meso_kept WHERE mm > 0),
+numbered AS (
+  SELECT *, sum(CAST(fresh AS INTEGER)) OVER (PARTITION BY source_id ORDER BY t) AS event FROM (
+    SELECT *, coalesce(t - lag(t) OVER (PARTITION BY source_id ORDER BY t) >= INTERVAL 6 HOUR, true) AS fresh FROM wet)
+),
+hours AS (
+  SELECT a.source_id, a.event, a.t, sum(b.mm) AS mm FROM numbered a
+  JOIN numbered b ON b.source_id = a.source_id AND b.event = a.event AND b.t <= a.t AND b.t > a.t - INTERVAL 1 HOUR
+  GROUP BY ALL
+)""",
+    body="""SELECT n.source_id AS station_id, min(n.t) - INTERVAL 5 MINUTE AS start_time, max(n.t) AS end_time, count(*) AS n_wet,
+  sum(n.mm) AS rf_mm, max(h.mm) AS peak_hour_mm
+FROM numbered n JOIN hours h USING (source_id, event, t) GROUP BY n.source_id, n.event""",
+)
+
 MADIS_DAILY_TOTALS_SQL = with_ctes(
     MADIS_ROWS_SQL,
     body="""SELECT source_id AS station_id, obs_date, used_var, n_readings, interval_s, coverage, rf_mm

@@ -54,6 +54,11 @@ def mesonet_daily_totals(spark: SparkSession, base) -> DataFrame:
     )
 
 
+def rain_events(spark: SparkSession, base, dry_s: int = R.EVENT_DRY_S) -> DataFrame:
+    """Rain events of every mesonet station, with duration, total and heaviest hour; six dry hours end an event."""
+    return R.rain_events(R.mesonet_readings(_t(spark, base)["mesonet_feed"]), dry_s).withColumnRenamed("source_id", "station_id")
+
+
 def madis_daily_totals(spark: SparkSession, base) -> DataFrame:
     """Daily rain per MADIS station from cumulative mm, precipAccum preferred per station-day."""
     days = R.gate(R.madis_days(_t(spark, base)["madis_feed"]), R.MADIS_MIN_READINGS, R.MIN_COVERAGE)

@@ -72,6 +72,12 @@ def gap_fill_daily(spark: SparkSession, base, month: str = FILL_MONTH, as_of=Non
     return out.select("skn", "obs_date", "rf_mm", "filled", "n_donors")
 
 
+def gap_fill_accuracy(spark: SparkSession, base, months=DEFAULT_MONTHS, dry_below=None) -> DataFrame:
+    """Per station and month: how far values filled from donors lie from the observed ones that they would replace."""
+    job = Monthly(spark, base, months, dry_below=dry_below)
+    return G.fill_accuracy(job.calendar(), job.t["gap_donors"], job.values, dry_below)
+
+
 def fill_summary(spark: SparkSession, base, month: str = FILL_MONTH, as_of=None) -> DataFrame:
     """Per day: missing and present counts before and after filling, with shares and changes."""
     job = Monthly(spark, base, [month], as_of)

@@ -67,6 +67,24 @@ def fill_sql(body: str, months=JAN_FEB, extra: str | None = None) -> str:
 
 GAP_FILL_DAILY_SQL = fill_sql("SELECT skn, obs_date, rf_mm, filled, n_donors FROM filled", FEB)
 
+GAP_FILL_ACCURACY_SQL = fill_sql(
+    """SELECT skn, month, count(*) AS n_observed, count(guess) AS n_tested, avg(abs(rf_mm - guess)) AS mae_mm,
+  sqrt(avg((rf_mm - guess) ** 2)) AS rmse_mm, avg(rf_mm - guess) AS bias_mm,
+  CASE WHEN min(guess) < max(guess) AND min(rf_mm) FILTER (WHERE guess IS NOT NULL) < max(rf_mm) FILTER (WHERE guess IS NOT NULL)
+       THEN corr(rf_mm, guess) ** 2 END AS rsq
+FROM (SELECT c.skn, c.month, c.obs_date, c.rf_mm, g.guess FROM cal c LEFT JOIN guesses g USING (skn, obs_date) WHERE c.rf_mm IS NOT NULL)
+GROUP BY skn, month""",
+    extra="""guesses AS (
+  SELECT skn, obs_date, avg(part) AS guess FROM (
+    SELECT c.skn, c.obs_date, d.ratio * o.rf_mm AS part,
+      row_number() OVER (PARTITION BY c.skn, c.obs_date ORDER BY d.spearman DESC NULLS LAST, d.donor_skn) AS r
+    FROM cal c JOIN donors d ON d.target_skn = c.skn AND d.donor_skn <> c.skn
+    JOIN capped o ON o.skn = d.donor_skn AND o.obs_date = c.obs_date AND o.rf_mm IS NOT NULL
+    WHERE c.rf_mm IS NOT NULL)
+  WHERE r <= 3 GROUP BY skn, obs_date
+)""",
+)
+
 FILL_SUMMARY_SQL = fill_sql(
     """SELECT obs_date, na_unfilled, rf_unfilled, na_filled, rf_filled,
   round_even(na_unfilled / (na_unfilled + rf_unfilled), 3) * 100 AS unfilled_na_per,

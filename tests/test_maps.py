@@ -47,6 +47,15 @@ def test_ties_go_to_r2_then_mae_then_rmse_then_name(spark):
     assert best == {"R2": "low_b", "MAE": "low_b", "RMSE": "low_b", "NAME": "low_a", "CLEAN": "low_b"}
 
 
+def test_a_clean_map_without_presets_wins_if_preferred(spark):
+    v = _validation(spark, [
+        ("A", "low_free", "notUgly", 0.4, 0.1, 60.0, 70.0, 100.0), ("A", "low_both", "notUgly", 0.1, 0.9, 1.0, 1.0, 100.0),
+        ("B", "low_free", "isUgly", 0.6, 0.1, 60.0, 70.0, 100.0), ("B", "low_both", "notUgly", 0.1, 0.9, 1.0, 1.0, 100.0),
+    ])
+    assert {r.region: r.candidate for r in MP.select_best(v, prefer_free=True).collect()} == {"A": "low_free", "B": "low_both"}
+    assert {r.candidate for r in MP.select_best(v).collect()} == {"low_both"}
+
+
 def test_levels_escalate_until_a_clean_map(spark):
     ugly, clean = ("isUgly", 0.9, 0.5, 10.0, 10.0, 100.0), ("notUgly", 0.1, 0.5, 10.0, 10.0, 100.0)
     worse = ("isUgly", 0.95, 0.2, 40.0, 40.0, 100.0)
@@ -132,8 +141,14 @@ def test_every_region_with_a_station_is_mapped(spark, sf001):
     assert state.count() == wanted.count()
     # Maps stay within reach of the values they are made from.
     assert state.agg(F.max("anom")).first()[0] < 5 * job.map_points.agg(F.max("anom")).first()[0] + 1
-    meta = {(r.month, r.region) for r in metadata_rows(job).where("attribute = 'statement' and value is not null").collect()}
-    assert groups <= meta
+    rows = metadata_rows(job).collect()
+    assert groups <= {(r.month, r.region) for r in rows if r.attribute == "statement" and r.value}
+    # The statewide map names every region's variogram.
+    named = {r.month: r.value.split("; ") for r in rows if r.region == "All" and r.attribute == "variogram_by_region"}
+    chosen = {}
+    for r in job.winners().orderBy("region").collect():
+        chosen.setdefault(r.month, []).append(f"{r.region} {r.candidate}")
+    assert named == chosen
 
 
 def test_levels_in_turn_choose_the_same_maps(spark, sf001):

@@ -10,7 +10,7 @@ from pluvio.plans import feed_sql, feeds, fill, fill_sql, network, network_sql,
 FEEDS = [
     "hads_daily_totals", "mesonet_daily_totals", "madis_daily_totals", "nws_daily_totals", "scan_daily_totals",
     "hads_hourly_totals", "counter_increments", "reading_modal_interval", "provider_day_coverage",
-    "late_rerun_days", "dedupe_feed_readings", "feed_validation_report",
+    "late_rerun_days", "dedupe_feed_readings", "feed_validation_report", "rain_events",
 ]
 NETWORK = [
     "station_crosswalk", "daily_station_merge", "unknown_station_register", "source_counts", "provider_agreement",
@@ -19,7 +19,7 @@ NETWORK = [
 ]
 FILL = [
     "gap_fill_daily", "fill_summary", "monthly_station_totals", "month_completeness", "monthly_region_files",
-    "monthly_station_stats", "station_reporting_rate", "donor_table",
+    "monthly_station_stats", "station_reporting_rate", "donor_table", "gap_fill_accuracy",
 ]
 SPATIAL = [
     "station_grid_values", "climate_percentiles", "nearest_reporting_neighbours", "decluster_stations",
@@ -48,7 +48,7 @@ def test_matches_duckdb(spark, sf001, duck_sf001, name, mod, sqlmod):
     assert_same(getattr(mod, name)(spark, sf001), duck_sf001, getattr(sqlmod, name.upper() + "_SQL"))
 
 
-ODD_CASES = [c for c in CASES if c[0] in FEEDS + NETWORK + ["gap_fill_daily", "monthly_station_totals"]]
+ODD_CASES = [c for c in CASES if c[0] in FEEDS + NETWORK + ["gap_fill_daily", "gap_fill_accuracy", "monthly_station_totals"]]
 
 
 @pytest.mark.parametrize("name,mod,sqlmod", ODD_CASES, ids=[c[0] for c in ODD_CASES])
