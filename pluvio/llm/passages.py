@@ -1,12 +1,15 @@
 """Passages that repeat across documents, found by MinHash over paragraphs.
 
 A paragraph here is a sentence of at least ``WIDTH`` words with the shorter
-sentences before it, so a passage pasted into the middle of another text still
-has the same paragraphs. Paragraphs whose MinHash keys collide in some band form
+sentences before it. Sentences of over ``LONG`` words are cut at words that their
+neighbours choose, so a passage pasted into the middle of a sentence still has
+the same paragraphs inside. Paragraphs whose MinHash keys collide in some band form
 a block, in which all are compared by the exact Jaccard similarity of their
-five-word shingles; blocks crowded by a stock phrase are split by further hashes
-first. Connected components make clusters. In every cluster the first occurrence
-stays; the other ones can be removed.
+five-word shingles; blocks crowded by a stock phrase are split by their members'
+rarest shingles first, which loses no similar pair. Connected components make
+clusters. In every cluster the first occurrence stays; the other ones can be
+removed. At either end a passage is then followed word by word, as far as another
+copy goes on in the same way.
 
 Copies of a paragraph share one content hash, so a passage with thousands of
 copies is one node of the graph, and its copies collapse before the shuffle.
@@ -21,7 +24,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pluvio.llm.buffers import BLOCK, text_bytes
@@ -33,11 +36,14 @@ from pluvio.session import cut_lineage
 WIDTH = 5
 #: Content hashes are broadcast up to this many (about 50 bytes each), else joined by shuffle.
 MAX_BROADCAST_CONTENTS = 2_000_000
-#: Blocks of more contents than this are split by ``SPLIT_ROWS`` further hashes at a time.
+#: Longer sentences are cut; the ends of a passage are followed this far, so through any uncut sentence.
+LONG = 20
+#: Fewer words than this in common beyond the end of a passage are left alone.
+LEAST_REACH = 3
+#: So many words may differ between two parts of one passage.
+GAP = 2
+#: Blocks of more contents than this are split by shingles.
 CROWD = 1000
-SPLIT_ROWS = 3
-#: Share of the similar pairs of a crowded block that meet again in a part of it.
-SPLIT_RECALL = 0.995
 
 _WORD = np.zeros(256, np.uint64)
 _WORD[[*range(48, 58), *range(97, 123), *range(128, 256)]] = [*range(48, 58), *range(97, 123), *range(128, 256)]
@@ -66,20 +72,63 @@ def _min_hashes(shingles: np.ndarray, first: np.ndarray, band: int) -> np.ndarra
 
 @dataclass
 class Paragraphs:
-    """Paragraphs of one block of texts: text, number and place in it, words, content hash, and their shingles."""
+    """Paragraphs of one block of texts: text, place in it (characters, then first word), words, content hash, and their shingles.
+
+    ``before`` and ``after`` hold the words around each paragraph, if wanted.
+    """
 
     text: np.ndarray
     begin: np.ndarray
     end: np.ndarray
+    word: np.ndarray
     words: np.ndarray
     content: np.ndarray
     shingles: np.ndarray
     first: np.ndarray
+    before: pa.Array | None = None
+    after: pa.Array | None = None
 
     def min_hashes(self, band: int) -> np.ndarray:
         return _min_hashes(self.shingles, self.first, band)
 
 
+def _chosen_ends(word: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """``last``, the last words of sentences, with more ends inside long sentences.
+
+    These are the words whose hash, taken with the word before, is the lowest
+    among ``WIDTH`` - 1 neighbours on either side. They depend on nothing else,
+    and the pieces have at least ``WIDTH`` words.
+    """
+    begin = np.concatenate(([0], last[:-1] + 1))
+    if not (last - begin >= LONG).any():
+        return last
+    value = _mixed(word + np.concatenate(([np.uint64(0)], word[:-1])) * _ODD)
+    lowest = np.ones(len(value), bool)
+    for step in range(1, WIDTH):
+        lowest[step:] &= value[step:] < value[:-step]
+        lowest[:-step] &= value[:-step] <= value[step:]
+    cut = np.flatnonzero(lowest)
+    at = np.searchsorted(last, cut)
+    inside = (last[at] - begin[at] >= LONG) & (cut - begin[at] >= WIDTH - 1) & (last[at] - cut >= WIDTH)
+    return np.union1d(last, cut[inside])
+
+
+def _surroundings(word: np.ndarray, owner: np.ndarray, nearest: np.ndarray, own: np.ndarray, step: int, places: np.ndarray, origin: np.ndarray) -> pa.Array:
+    """For each paragraph up to ``LONG`` words before (``step`` -1) or after it: a hash of all words up to there, and the place reached."""
+    at = nearest[:, None] + step * np.arange(LONG)
+    known = (at >= 0) & (at < len(word))
+    at = np.clip(at, 0, len(word) - 1)
+    known &= owner[at] == own[:, None]
+    hashes, rolled = np.empty(at.shape, np.int32), np.zeros(len(at), np.uint64)
+    for k in range(LONG):
+        rolled = _mixed(rolled * _ODD + word[at[:, k]])
+        hashes[:, k] = (rolled >> np.uint64(32)).astype(np.uint32).view(np.int32)
+    offsets = pa.array(np.concatenate(([0], np.cumsum(known.sum(axis=1)))).astype(np.int32))
+    reached = (places[at] - origin[:, None])[known]
+    lists = [pa.ListArray.from_arrays(offsets, pa.array(x)) for x in (hashes[known], reached)]
+    return pa.StructArray.from_arrays(lists, ["hashes", "reached"])
+
+
 class Splitter:
     """Cuts texts into paragraphs; holds the powers that make word hashes independent of their place."""
 
@@ -91,28 +140,36 @@ class Splitter:
             self.powers = np.cumprod(np.concatenate(([np.uint64(1)], np.full(n - 1, _ODD))), dtype=np.uint64)
             self.inverses = np.cumprod(np.concatenate(([np.uint64(1)], np.full(n - 1, _INVERSE))), dtype=np.uint64)
 
-    def split(self, texts: pa.Array) -> Iterator[Paragraphs]:
-        """Paragraphs of texts that start with a line break each. Texts above ``BLOCK`` bytes are cut near its multiples, at line breaks."""
+    def split(self, texts: pa.Array, around: bool = False) -> Iterator[Paragraphs]:
+        """Paragraphs of texts that start with a line break each, with the words around them if asked.
+
+        Texts above ``BLOCK`` bytes are cut near its multiples: at a line break, else at the end of a sentence, else between words.
+        """
         data, starts = text_bytes(texts)
         ends = np.append(starts[1:], len(data))
         i = 0
         while i < len(starts):
             j = max(i + 1, int(np.searchsorted(ends, starts[i] + BLOCK, side="right")))
-            begin, end, chars = int(starts[i]), int(ends[j - 1]), 0
+            begin, end, chars, words = int(starts[i]), int(ends[j - 1]), 0, 0
             while begin < end:
                 stop = end
                 if end - begin > 2 * BLOCK:
-                    breaks = np.flatnonzero(data[begin + BLOCK : begin + 2 * BLOCK] == 10)
-                    stop = begin + BLOCK + (int(breaks[0]) if len(breaks) else BLOCK)
-                found = self._paragraphs(data[begin:stop], np.arange(i, j), np.maximum(starts[i:j] - begin, 0), chars)
+                    window = data[begin + BLOCK : begin + 2 * BLOCK]
+                    marks = (np.flatnonzero(found) for found in (window == 10, _STOP[window], _WORD[window] == 0))
+                    stop = begin + BLOCK + next((int(m[0]) for m in marks if len(m)), BLOCK)
+                found = self._paragraphs(data[begin:stop], np.arange(i, j), np.maximum(starts[i:j] - begin, 0), chars, words, around)
                 if found is not None:
                     yield found
                 if stop < end:
                     chars += int(np.count_nonzero((data[begin:stop] & 0xC0) != 0x80))
+                    inside = _WORD[data[begin:stop]] > 0
+                    words += int(inside[0]) + int(np.count_nonzero(inside[1:] & ~inside[:-1]))
                 begin = stop
             i = j
 
-    def _paragraphs(self, part: np.ndarray, texts: np.ndarray, starts: np.ndarray, chars: int) -> Paragraphs | None:
+    def _paragraphs(
+        self, part: np.ndarray, texts: np.ndarray, starts: np.ndarray, chars: int, before: int, around: bool
+    ) -> Paragraphs | None:
         self._grow(len(part))
         codes = _WORD[part]
         edges = np.diff(np.concatenate(([False], codes > 0, [False])).astype(np.int8))
@@ -126,7 +183,7 @@ class Splitter:
         closes = np.append(stops[first[1:]] > stops[after[:-1]], True)
         changes = np.append(owner[1:] != owner[:-1], True)
         # Sentences, and the paragraphs that end with the long ones of them or with the text.
-        last = np.flatnonzero(closes | changes)
+        last = _chosen_ends(word, np.flatnonzero(closes | changes))
         length = np.diff(np.concatenate(([-1], last)))
         last = last[(length >= WIDTH) | changes[last]]
         begin = np.concatenate(([0], last[:-1] + 1))
@@ -146,9 +203,15 @@ class Splitter:
         letters = np.concatenate(([0], np.cumsum((part & 0xC0) != 0x80)))
         # Places count characters from 0 after the line break that starts each text.
         origin = letters[starts[owner[begin]]] + 1 - (chars if len(texts) == 1 else 0)
-        return Paragraphs(
-            texts[owner[begin]], letters[first[begin]] - origin, letters[after[last]] - origin, words, content, shingles, heads
+        own = owner[begin]
+        number = begin - np.searchsorted(first, starts)[own] + (before if len(texts) == 1 else 0)
+        found = Paragraphs(
+            texts[own], letters[first[begin]] - origin, letters[after[last]] - origin, number, words, content, shingles, heads
         )
+        if around:
+            found.before = _surroundings(word, owner, begin - 1, own, -1, letters[first], origin)
+            found.after = _surroundings(word, owner, last + 1, own, 1, letters[after], origin)
+        return found
 
 
 def _band_rows(batches: Iterator[pa.RecordBatch], bands: int) -> Iterator[pa.RecordBatch]:
@@ -196,17 +259,21 @@ def _sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return column.flatten().to_numpy().view(np.uint64), column.offsets.to_numpy()[:-1] - column.offsets[0].as_py()
 
 
-def _split_blocks(batches: Iterator[pa.RecordBatch], bands: int, splits: int) -> Iterator[pa.RecordBatch]:
-    """The members of crowded blocks once for each split, under keys that also hold ``SPLIT_ROWS`` further hashes."""
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        shingles, first = _sets(batch.column(2))
-        for split in range(splits):
-            key = batch.column(0).to_numpy().view(np.uint64) + np.uint64(split)
-            for row in range(SPLIT_ROWS):
-                key = _mixed(key * _ODD + _min_hashes(shingles, first, bands + split * SPLIT_ROWS + row))
-            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), *batch.columns[1:]], names=["key", "content", "shingles"])
+def _split_crowds(crowds: DataFrame, similarity: float) -> DataFrame:
+    """The members of crowded blocks, once for each of their rarest shingles, under keys that also hold this shingle.
+
+    In any one order of all shingles, two sets of n and m shingles that are
+    similar enough share one of the first n - ceil(similarity * n) + 1 of the
+    one and as many of the other. Shingles that are frequent in the block come last.
+    """
+    single = crowds.select("key", "content", F.explode("shingles").alias("shingle"))
+    frequent = single.groupBy("key", "shingle").agg(F.count("*").alias("_n")).where(F.col("_n") > CROWD // 10)
+    spot = F.struct(F.coalesce("_n", F.lit(0)).alias("_n"), "shingle")
+    sets = single.join(frequent, ["key", "shingle"], "left").groupBy("key", "content").agg(F.array_sort(F.collect_list(spot)).alias("_order"))
+    size = F.size("_order")
+    chosen = F.slice("_order.shingle", F.lit(1), size - F.ceil(size * similarity - 1e-9).cast("int") + 1)
+    parts = sets.select("key", "content", F.col("_order.shingle").alias("shingles"), F.explode(chosen).alias("_rare"))
+    return parts.select(F.xxhash64("key", "_rare").alias("key"), "content", "shingles")
 
 
 def similar_links(shingles: np.ndarray, first: np.ndarray, similarity: float) -> list[tuple[int, int]]:
@@ -275,12 +342,12 @@ def _block_links(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterat
 
 
 def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """row, number, begin, end, words, content and shingles of every paragraph."""
+    """row, number, begin, end, word, words, content and shingles of every paragraph, and the words around it."""
     splitter = Splitter()
     for batch in batches:
         ids, rows = batch.column(0), batch.column(1)
         number, current = 0, -1
-        for p in splitter.split(batch.column(2)):
+        for p in splitter.split(batch.column(2), around=True):
             fresh = np.concatenate(([p.text[0] != current], p.text[1:] != p.text[:-1]))
             start = np.maximum.accumulate(np.where(fresh, np.arange(len(fresh)), 0))
             numbers = np.arange(len(fresh)) - start + np.where(p.text == current, number, 0)
@@ -289,13 +356,52 @@ def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             which = pa.array(p.text)
             yield pa.RecordBatch.from_arrays(
                 [
-                    pc.take(ids, which), pc.take(rows, which), pa.array(numbers), pa.array(p.begin), pa.array(p.end), pa.array(p.words),
-                    pa.array(p.content.view(np.int64)), pa.ListArray.from_arrays(offsets, pa.array(p.shingles.view(np.int64))),
+                    pc.take(ids, which), pc.take(rows, which), pa.array(numbers), pa.array(p.begin), pa.array(p.end), pa.array(p.word), pa.array(p.words),
+                    pa.array(p.content.view(np.int64)), pa.ListArray.from_arrays(offsets, pa.array(p.shingles.view(np.int64))), p.before, p.after,
                 ],
-                names=["id", "row", "number", "begin", "end", "words", "content", "shingles"],
+                names=["id", "row", "number", "begin", "end", "word", "words", "content", "shingles", "before", "after"],
             )
 
 
+def _followed_ends(runs: DataFrame, places: DataFrame) -> DataFrame:
+    """What each run of paragraphs has in common with other copies beyond its ends: spans with the columns of ``runs``.
+
+    Among the surroundings of one cluster in order, the one that agrees longest
+    with another stands next to it. Equal ones are counted before that, and only
+    those that agree on the first ``LEAST_REACH`` words meet.
+    """
+    sides = [
+        F.struct(F.lit(side).alias("side"), F.col(f"{end}.number").alias("number"), F.col(f"{end}.cluster").alias("near"), F.col(f"{end}.removable").alias("loose"))
+        for side, end in (("before", "_first"), ("after", "_last"))
+    ]
+    ends = runs.select("id", "row", "begin", "end", "word", "past", F.explode(F.array(*sides)).alias("_e")).select("*", "_e.*").drop("_e")
+    ends = cut_lineage(ends)
+    if ends.count() <= MAX_BROADCAST_CONTENTS:
+        ends = F.broadcast(ends)
+    words = F.when(F.col("side") == "before", F.col("before")).otherwise(F.col("after"))
+    around = places.select("row", "number", "before", "after").join(ends, ["row", "number"]).withColumn("_w", words).drop("before", "after")
+    around = cut_lineage(around.select("*", "_w.*").drop("_w").where(F.size("hashes") >= LEAST_REACH))
+    kinds = around.groupBy("near", "side", "hashes").agg(F.min("row").alias("_low"), F.max("row").alias("_high"))
+    order = Window.partitionBy("near", "side", F.element_at("hashes", LEAST_REACH)).orderBy("hashes")
+
+    def shared(other: Column) -> Column:
+        return F.when(other.isNull(), 0).otherwise(F.size(F.filter(F.zip_with("hashes", other, lambda a, b: a == b), lambda same: same)))
+
+    reach = F.when(F.col("_low") < F.col("_high"), F.size("hashes")).otherwise(F.greatest(shared(F.col("_before")), shared(F.col("_next"))))
+    kinds = kinds.withColumns({"_before": F.lag("hashes").over(order), "_next": F.lead("hashes").over(order)}).withColumn("_n", reach)
+    found = around.join(kinds.where(F.col("_n") >= LEAST_REACH).select("near", "side", "hashes", "_n"), ["near", "side", "hashes"])
+    at, left = F.element_at("reached", F.col("_n")), F.col("side") == "before"
+    return found.select(
+        "id", "row",
+        F.when(left, at).otherwise(F.col("end")).alias("begin"),
+        F.when(left, F.col("begin")).otherwise(at).alias("end"),
+        F.when(left, F.col("word") - F.col("_n")).otherwise(F.col("past")).alias("word"),
+        F.when(left, F.col("word")).otherwise(F.col("past") + F.col("_n")).alias("past"),
+        F.when(F.col("loose"), F.col("_n")).otherwise(0).cast("long").alias("removable_words"),
+        F.col("near").alias("cluster"),
+    )
+
+
 def repeated_passages(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -309,9 +415,9 @@ def repeated_passages(
     Returns id_col, ``begin`` and ``end`` (characters of the text, from 0, end
     excluded), ``n_words``, ``removable_words`` (words whose paragraph has an
     earlier copy; 0 where the passage stays whole) and ``cluster`` (of its first
-    paragraph). A passage is a run of neighbouring repeated paragraphs with at
-    least ``min_words`` words in all, so shared short lines are left alone. A
-    pasted passage loses up to one sentence at either end.
+    paragraph). A passage is a run of neighbouring repeated paragraphs, followed
+    word by word at both ends, with at least ``min_words`` words in all, so shared
+    short lines are left alone. Up to ``GAP`` words in a row may differ inside it.
 
     Null, empty and short texts have no passages; repetition within one
     document does not count; repeated rows are documents of their own; null ids
@@ -326,24 +432,23 @@ def repeated_passages(
     if wanted.count() <= MAX_BROADCAST_CONTENTS:
         wanted = F.broadcast(wanted)
     numbered = docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), text)
-    schema = "row long, number long, begin long, end long, words long, content long, shingles array<long>"
+    around = "struct<hashes: array<int>, reached: array<long>>"
+    schema = f"row long, number long, begin long, end long, word long, words long, content long, shingles array<long>, before {around}, after {around}"
     places = numbered.mapInArrow(_places, f"id {docs.schema[id_col].dataType.simpleString()}, {schema}").join(wanted, "content")
     places = cut_lineage(places.withColumn("shingles", F.when(F.col("linked"), F.col("shingles"))).drop("linked"))
 
     sets = places.where("shingles is not null").groupBy("content").agg(F.array_distinct(F.first("shingles")).alias("shingles"))
     blocks = members.where("key is not null")
     crowded = cut_lineage(blocks.groupBy("key").agg(F.count("*").alias("_n")).where(F.col("_n") > CROWD).select("key"))
-    block = "key long, content long, shingles array<long>"
     filled_blocks = blocks.join(F.broadcast(crowded), "key", "left_anti").join(sets, "content").select("key", "content", "shingles")
     if not crowded.isEmpty():
-        splits = tuned_bands(similarity**SPLIT_ROWS, SPLIT_RECALL)
-        crowds = blocks.join(F.broadcast(crowded), "key").join(sets, "content").select("key", "content", "shingles")
-        filled_blocks = filled_blocks.union(crowds.mapInArrow(lambda b: _split_blocks(b, bands, splits), block))
+        crowds = blocks.join(F.broadcast(crowded), "key").distinct().join(sets, "content").select("key", "content", "shingles")
+        filled_blocks = filled_blocks.union(_split_crowds(crowds, similarity))
     by_key = filled_blocks.repartition("key").sortWithinPartitions("key", "content")
     alike = cut_lineage(by_key.mapInArrow(lambda b: _block_links(b, similarity), "a long, b long").distinct())
     nodes = alike.select(F.col("a").alias("node")).union(alike.select("b")).distinct()
     clusters = connected_components(nodes, alike, []).withColumnRenamed("node", "content")
-    placed = places.drop("shingles").join(clusters, "content", "left").withColumn("cluster", F.coalesce("label", "content"))
+    placed = places.drop("shingles", "before", "after").join(clusters, "content", "left").withColumn("cluster", F.coalesce("label", "content"))
     placed = cut_lineage(placed.drop("label", "content"))
 
     spot = F.struct("id", "row", "number")
@@ -353,12 +458,29 @@ def repeated_passages(
     repeated = join_groups(placed, groups.where("_low < _high").drop("_low", "_high"), "cluster", "_n", placed.count())
     run = F.col("number") - F.row_number().over(Window.partitionBy("row").orderBy("number"))
     removable = (F.col("_stays.row") != F.col("row")) | (F.col("_stays.number") != F.col("number"))
-    passages = repeated.withColumn("_run", run).groupBy("row", "_run").agg(
+    end = F.struct("number", "cluster", "removable")
+    runs = repeated.withColumns({"_run": run, "removable": removable}).groupBy("row", "_run").agg(
+        F.first("id").alias("id"),
+        F.min("begin").alias("begin"),
+        F.max("end").alias("end"),
+        F.min("word").alias("word"),
+        F.max(F.col("word") + F.col("words")).alias("past"),
+        F.sum(F.when(F.col("removable"), F.col("words")).otherwise(0)).alias("removable_words"),
+        F.min(end).alias("_first"),
+        F.max(end).alias("_last"),
+    )
+    runs = cut_lineage(runs.drop("_run"))
+    spans = runs.withColumn("cluster", F.col("_first.cluster")).drop("_first", "_last").unionByName(_followed_ends(runs, places))
+    order = Window.partitionBy("row").orderBy("word", "past")
+    fresh = F.col("word") > F.max("past").over(order.rowsBetween(Window.unboundedPreceding, -1)) + GAP
+    joined = spans.withColumn("_fresh", F.coalesce(fresh, F.lit(True)).cast("int")).withColumn("_passage", F.sum("_fresh").over(order))
+    n_words = F.max("past") - F.min("word")
+    passages = joined.groupBy("row", "_passage").agg(
         F.first("id").alias(id_col),
         F.min("begin").alias("begin"),
         F.max("end").alias("end"),
-        F.sum("words").alias("n_words"),
-        F.sum(F.when(removable, F.col("words")).otherwise(0)).alias("removable_words"),
-        F.min_by("cluster", "number").alias("cluster"),
+        n_words.alias("n_words"),
+        F.least(F.sum("removable_words"), n_words).alias("removable_words"),
+        F.min_by("cluster", "word").alias("cluster"),
     )
-    return passages.where(F.col("n_words") >= min_words).drop("row", "_run")
+    return passages.where(F.col("n_words") >= min_words).drop("row", "_passage")

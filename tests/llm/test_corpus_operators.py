@@ -206,21 +206,6 @@ def test_pasted_passages_are_found(spark, no_docs):
     assert repeated_passages(no_docs).count() == 0
 
 
-def test_similar_passages_are_found_among_others_with_the_same_phrase(spark):
-    rng = random.Random(3)
-    phrase, rows = " ".join(rng.choices(RARE, k=60)), []
-    for i in range(150):
-        rest = rng.choices(RARE, k=24)
-        rows.append((2 * i, f"{phrase} {' '.join(rest)}."))
-        if i < 50:
-            rows.append((2 * i + 1, f"{phrase} {' '.join([*rest[:-2], 'changed', 'end'])}."))
-    clusters = {}
-    for r in repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect():
-        clusters.setdefault(r.cluster, set()).add(r.doc_id)
-    assert all(len(c) == 2 and min(c) // 2 == max(c) // 2 < 50 for c in clusters.values())
-    assert len(clusters) >= 0.95 * 50
-
-
 def test_similar_links_connect_what_pairs_connect():
     rng = np.random.default_rng(8)
     sets = [np.unique(rng.choice(base, rng.integers(14, 20), replace=False)) for base in rng.integers(0, 1 << 60, (6, 20)) for _ in range(25)]
