@@ -124,7 +124,7 @@ def _surroundings(word: np.ndarray, owner: np.ndarray, nearest: np.ndarray, own:
         rolled = _mixed(rolled * _ODD + word[at[:, k]])
         hashes[:, k] = (rolled >> np.uint64(32)).astype(np.uint32).view(np.int32)
     offsets = pa.array(np.concatenate(([0], np.cumsum(known.sum(axis=1)))).astype(np.int32))
-    reached = (places[at] - origin[:, None])[known]
+    reached = (places[at] - origin[:, None])[known].astype(np.int32)
     lists = [pa.ListArray.from_arrays(offsets, pa.array(x)) for x in (hashes[known], reached)]
     return pa.StructArray.from_arrays(lists, ["hashes", "reached"])
 
@@ -389,8 +389,11 @@ def _followed_ends(runs: DataFrame, places: DataFrame) -> DataFrame:
 
     reach = F.when(F.col("_low") < F.col("_high"), F.size("hashes")).otherwise(F.greatest(shared(F.col("_before")), shared(F.col("_next"))))
     kinds = kinds.withColumns({"_before": F.lag("hashes").over(order), "_next": F.lead("hashes").over(order)}).withColumn("_n", reach)
-    found = around.join(kinds.where(F.col("_n") >= LEAST_REACH).select("near", "side", "hashes", "_n"), ["near", "side", "hashes"])
-    at, left = F.element_at("reached", F.col("_n")), F.col("side") == "before"
+    # A hash of the surroundings is enough to bring the result back to them.
+    kind = F.xxhash64("hashes").alias("kind")
+    kinds = kinds.where(F.col("_n") >= LEAST_REACH).select("near", "side", kind, "_n")
+    found = around.withColumn("kind", kind).drop("hashes").join(kinds, ["near", "side", "kind"])
+    at, left = F.get("reached", F.col("_n") - 1), F.col("side") == "before"
     return found.select(
         "id", "row",
         F.when(left, at).otherwise(F.col("end")).alias("begin"),
@@ -432,7 +435,7 @@ def repeated_passages(
     if wanted.count() <= MAX_BROADCAST_CONTENTS:
         wanted = F.broadcast(wanted)
     numbered = docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), text)
-    around = "struct<hashes: array<int>, reached: array<long>>"
+    around = "struct<hashes: array<int>, reached: array<int>>"
     schema = f"row long, number long, begin long, end long, word long, words long, content long, shingles array<long>, before {around}, after {around}"
     places = numbered.mapInArrow(_places, f"id {docs.schema[id_col].dataType.simpleString()}, {schema}").join(wanted, "content")
     places = cut_lineage(places.withColumn("shingles", F.when(F.col("linked"), F.col("shingles"))).drop("linked"))
