@@ -380,7 +380,8 @@ def _followed_ends(runs: DataFrame, places: DataFrame) -> DataFrame:
         ends = F.broadcast(ends)
     words = F.when(F.col("side") == "before", F.col("before")).otherwise(F.col("after"))
     around = places.select("row", "number", "before", "after").join(ends, ["row", "number"]).withColumn("_w", words).drop("before", "after")
-    around = cut_lineage(around.select("*", "_w.*").drop("_w").where(F.size("hashes") >= LEAST_REACH))
+    # Read twice from the stored places; to store it as well would take more room than it saves time.
+    around = around.select("*", "_w.*").drop("_w").where(F.size("hashes") >= LEAST_REACH)
     kinds = around.groupBy("near", "side", "hashes").agg(F.min("row").alias("_low"), F.max("row").alias("_high"))
     order = Window.partitionBy("near", "side", F.element_at("hashes", LEAST_REACH)).orderBy("hashes")
 
