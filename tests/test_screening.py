@@ -97,6 +97,47 @@ def test_rule_screening_equals_replay(spark):
         assert got[k][1] is None if s is None else abs(got[k][1] - s) < 1e-9
 
 
+def test_features_need_ten_neighbours(spark):
+    """A region-day of ten stations gives no features; one of twelve gives those of its nearest, by brute force."""
+    few, rows = _points(spark, 10, region="Q")[0], _points(spark, 12, seed=2)[0]
+    rows[3] = (*rows[3][:7], None)
+    got = {r.skn: r for r in SC.neighbour_features(spark.createDataFrame(few + rows, SCHEMA)).collect()}
+    assert len(got) == 12 and {r.region for r in got.values()} == {"R"}
+    for a in rows:
+        near = sorted((haversine_py(a[3], a[4], b[3], b[4]), b[2], b[7]) for b in rows if b[2] != a[2])[:10]
+        assert got[a[2]].nb_dist_m == pytest.approx([d for d, _, _ in near]) and got[a[2]].nb_season_pct == [p for _, _, p in near]
+
+
+def test_many_removals_need_few_scorings(spark):
+    """Outliers all over a region-day, some side by side, go as in the replay, without a job for each of them."""
+    rows, _ = _points(spark, 90, seed=9)
+    wet = set(range(0, 90, 4)) | {1, 2, 3, 5}
+    rows = [(*r[:2], f"s{i:03d}", *r[3:7], 0.8 + r[7] * 0.2 if i in wet else r[7] * 0.3) for i, r in enumerate(rows)]
+    scorings = []
+
+    def scorer(features):
+        scorings.append(1)
+        return SC.rule_scorer(0.5)(features)
+
+    res, _ = SC.screen(spark.createDataFrame(rows, SCHEMA), scorer)
+    got = {r.skn: (r.status, r.score) for r in res.collect()}
+    want = brute_screen(rows)
+    assert {k: v[0] for k, v in got.items()} == {k: v[0] for k, v in want.items()}
+    assert {k: v[1] for k, v in got.items()} == pytest.approx({k: v[1] for k, v in want.items()})
+    assert len(scorings) < 12 < [status for status, _ in got.values()].count("removed")
+
+
+def test_neighbours_beyond_a_stations_list(spark, monkeypatch):
+    """A list too short for a day, or emptied by removals, is continued; the outcome is that of the replay."""
+    monkeypatch.setattr(SC, "LISTED_STATIONS", 4)
+    rows, _ = _points(spark, 30, seed=4)
+    rows = [(*r[:7], 0.9 + r[7] * 0.1 if i < 12 else r[7] * 0.2) for i, r in enumerate(rows)]
+    res, _ = SC.screen(spark.createDataFrame(rows, SCHEMA), SC.rule_scorer(0.5))
+    got, want = {r.skn: (r.status, r.score) for r in res.collect()}, brute_screen(rows)
+    assert {k: v[0] for k, v in got.items()} == {k: v[0] for k, v in want.items()}
+    assert {k: v[1] for k, v in got.items()} == pytest.approx({k: v[1] for k, v in want.items()})
+
+
 def test_auc_equals_pairwise_count(spark):
     """The per-score AUC equals counting every (bad, good) pair, ties as one half."""
     import random
