@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pluvio.operators import readings as R
 
@@ -113,3 +114,14 @@ def test_single_reading_day_has_no_modal_row(spark):
     }
     rows = feeds.reading_modal_interval(spark, tables).collect()
     assert [(r.obs_date.day, r.interval_s, r.n_gaps) for r in rows] == [(3, 900, 3)]
+
+
+def sorts_within_days(days) -> int:
+    """How often a plan sorts the readings of station-days by a third column."""
+    plan = days._jdf.queryExecution().executedPlan().toString()
+    return len(re.findall(r"Sort \[source_id#\d+ [^,]*, obs_date#\d+ [^,]*, \w", plan))
+
+
+def test_hads_readings_are_sorted_once(spark):
+    rows = spark.createDataFrame([], "source_id string, nws_sid string, obs_time timestamp, received_at timestamp, value double")
+    assert sorts_within_days(R.hads_days_from_usable(rows)) == 1
