@@ -119,9 +119,14 @@ def test_single_reading_day_has_no_modal_row(spark):
 def sorts_within_days(days) -> int:
     """How often a plan sorts the readings of station-days by a third column."""
     plan = days._jdf.queryExecution().executedPlan().toString()
-    return len(re.findall(r"Sort \[source_id#\d+ [^,]*, obs_date#\d+ [^,]*, \w", plan))
+    return len(re.findall(r"Sort \[source_id#\d+ [^,]*, obs_date#\d+ [^],]*, \w", plan))
 
 
 def test_hads_readings_are_sorted_once(spark):
     rows = spark.createDataFrame([], "source_id string, nws_sid string, obs_time timestamp, received_at timestamp, value double")
     assert sorts_within_days(R.hads_days_from_usable(rows)) == 1
+
+
+def test_mesonet_readings_are_sorted_once(spark):
+    rows = spark.createDataFrame([], "source_id string, obs_time timestamp, received_at timestamp, value double")
+    assert sorts_within_days(R.mesonet_days_from_usable(rows)) == 1
