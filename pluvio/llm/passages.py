@@ -18,7 +18,7 @@ copies is one node of the graph, and its copies collapse before the shuffle.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,13 +29,14 @@ from pyspark.sql import functions as F
 
 from pluvio.llm.buffers import BLOCK, text_bytes
 from pluvio.llm.groups import join_groups
+from pluvio.llm.hash_bits import HashBits
 from pluvio.llm.text import filled
 from pluvio.operators.spatial import connected_components
 from pluvio.session import cut_lineage
 
 WIDTH = 5
-#: Content hashes are broadcast up to this many (about 50 bytes each), else joined by shuffle.
-MAX_BROADCAST_CONTENTS = 2_000_000
+#: Ends of passages are broadcast up to this many (about 100 bytes each), else joined by shuffle.
+MAX_BROADCAST_ENDS = 1_000_000
 #: Longer sentences are cut; the ends of a passage are followed this far, so through any uncut sentence.
 LONG = 20
 #: Fewer words than this in common beyond the end of a passage are left alone.
@@ -74,7 +75,7 @@ def _min_hashes(shingles: np.ndarray, first: np.ndarray, band: int) -> np.ndarra
 class Paragraphs:
     """Paragraphs of one block of texts: text, place in it (characters, then first word), words, content hash, and their shingles.
 
-    ``before`` and ``after`` hold the words around each paragraph, if wanted.
+    ``before`` and ``after`` hold the words around those that are ``wanted``, given by their places among the others.
     """
 
     text: np.ndarray
@@ -85,6 +86,7 @@ class Paragraphs:
     content: np.ndarray
     shingles: np.ndarray
     first: np.ndarray
+    wanted: np.ndarray | None = None
     before: pa.Array | None = None
     after: pa.Array | None = None
 
@@ -140,8 +142,8 @@ class Splitter:
             self.powers = np.cumprod(np.concatenate(([np.uint64(1)], np.full(n - 1, _ODD))), dtype=np.uint64)
             self.inverses = np.cumprod(np.concatenate(([np.uint64(1)], np.full(n - 1, _INVERSE))), dtype=np.uint64)
 
-    def split(self, texts: pa.Array, around: bool = False) -> Iterator[Paragraphs]:
-        """Paragraphs of texts that start with a line break each, with the words around them if asked.
+    def split(self, texts: pa.Array, wanted: Callable[[np.ndarray], np.ndarray] | None = None) -> Iterator[Paragraphs]:
+        """Paragraphs of texts that start with a line break each, with the words around those whose content hashes are ``wanted``.
 
         Texts above ``BLOCK`` bytes are cut near its multiples: at a line break, else at the end of a sentence, else between words.
         """
@@ -157,7 +159,7 @@ class Splitter:
                     window = data[begin + BLOCK : begin + 2 * BLOCK]
                     marks = (np.flatnonzero(found) for found in (window == 10, _STOP[window], _WORD[window] == 0))
                     stop = begin + BLOCK + next((int(m[0]) for m in marks if len(m)), BLOCK)
-                found = self._paragraphs(data[begin:stop], np.arange(i, j), np.maximum(starts[i:j] - begin, 0), chars, words, around)
+                found = self._paragraphs(data[begin:stop], np.arange(i, j), np.maximum(starts[i:j] - begin, 0), chars, words, wanted)
                 if found is not None:
                     yield found
                 if stop < end:
@@ -168,7 +170,7 @@ class Splitter:
             i = j
 
     def _paragraphs(
-        self, part: np.ndarray, texts: np.ndarray, starts: np.ndarray, chars: int, before: int, around: bool
+        self, part: np.ndarray, texts: np.ndarray, starts: np.ndarray, chars: int, before: int, wanted: Callable[[np.ndarray], np.ndarray] | None
     ) -> Paragraphs | None:
         self._grow(len(part))
         codes = _WORD[part]
@@ -208,9 +210,10 @@ class Splitter:
         found = Paragraphs(
             texts[own], letters[first[begin]] - origin, letters[after[last]] - origin, number, words, content, shingles, heads
         )
-        if around:
-            found.before = _surroundings(word, owner, begin - 1, own, -1, letters[first], origin)
-            found.after = _surroundings(word, owner, last + 1, own, 1, letters[after], origin)
+        if wanted:
+            found.wanted = at = np.flatnonzero(wanted(content))
+            found.before = _surroundings(word, owner, begin[at] - 1, own[at], -1, letters[first], origin[at])
+            found.after = _surroundings(word, owner, last[at] + 1, own[at], 1, letters[after], origin[at])
         return found
 
 
@@ -341,24 +344,26 @@ def _block_links(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterat
         yield linked(pa.Table.from_batches(waiting))
 
 
-def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """row, number, begin, end, word, words, content and shingles of every paragraph, and the words around it."""
+def _places(batches: Iterator[pa.RecordBatch], wanted: HashBits, linked: HashBits) -> Iterator[pa.RecordBatch]:
+    """row, number, begin, end, word, words and content of the ``wanted`` paragraphs, the words around them, and the shingles of ``linked`` ones."""
     splitter = Splitter()
     for batch in batches:
         ids, rows = batch.column(0), batch.column(1)
         number, current = 0, -1
-        for p in splitter.split(batch.column(2), around=True):
+        for p in splitter.split(batch.column(2), wanted.among):
             fresh = np.concatenate(([p.text[0] != current], p.text[1:] != p.text[:-1]))
             start = np.maximum.accumulate(np.where(fresh, np.arange(len(fresh)), 0))
             numbers = np.arange(len(fresh)) - start + np.where(p.text == current, number, 0)
             number, current = int(numbers[-1]) + 1, int(p.text[-1])
+            at = p.wanted
+            if not len(at):
+                continue
             offsets = pa.array(np.append(p.first, len(p.shingles)).astype(np.int32))
-            which = pa.array(p.text)
+            sets = pa.ListArray.from_arrays(offsets, pa.array(p.shingles.view(np.int64)))
+            sets = pc.take(sets, pa.array(at, mask=~linked.among(p.content[at])))
+            which, numeric = pa.array(p.text[at]), (numbers, p.begin, p.end, p.word, p.words, p.content.view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [
-                    pc.take(ids, which), pc.take(rows, which), pa.array(numbers), pa.array(p.begin), pa.array(p.end), pa.array(p.word), pa.array(p.words),
-                    pa.array(p.content.view(np.int64)), pa.ListArray.from_arrays(offsets, pa.array(p.shingles.view(np.int64))), p.before, p.after,
-                ],
+                [pc.take(ids, which), pc.take(rows, which), *(pa.array(x[at]) for x in numeric), sets, p.before, p.after],
                 names=["id", "row", "number", "begin", "end", "word", "words", "content", "shingles", "before", "after"],
             )
 
@@ -375,11 +380,15 @@ def _followed_ends(runs: DataFrame, places: DataFrame) -> DataFrame:
         for side, end in (("before", "_first"), ("after", "_last"))
     ]
     ends = runs.select("id", "row", "begin", "end", "word", "past", F.explode(F.array(*sides)).alias("_e")).select("*", "_e.*").drop("_e")
-    ends = cut_lineage(ends)
-    if ends.count() <= MAX_BROADCAST_CONTENTS:
+    ends, places = cut_lineage(ends), places.select("row", "number", "before", "after")
+    if ends.count() <= MAX_BROADCAST_ENDS:
         ends = F.broadcast(ends)
+    else:
+        # Most paragraphs end no run; their surroundings are not shuffled.
+        spot = F.xxhash64("row", "number")
+        places = places.where(HashBits(ends.select(spot)).holds(spot))
     words = F.when(F.col("side") == "before", F.col("before")).otherwise(F.col("after"))
-    around = places.select("row", "number", "before", "after").join(ends, ["row", "number"]).withColumn("_w", words).drop("before", "after")
+    around = places.join(ends, ["row", "number"]).withColumn("_w", words).drop("before", "after")
     # Read twice from the stored places; to store it as well would take more room than it saves time.
     around = around.select("*", "_w.*").drop("_w").where(F.size("hashes") >= LEAST_REACH)
     kinds = around.groupBy("near", "side", "hashes").agg(F.min("row").alias("_low"), F.max("row").alias("_high"))
@@ -432,14 +441,13 @@ def repeated_passages(
     keys = docs.select(text).mapInArrow(lambda b: _band_rows(b, bands), "key long, content long, texts long")
     sorted_keys = keys.repartition("key").sortWithinPartitions("key", "content")
     members = cut_lineage(sorted_keys.mapInArrow(_band_members, "key long, content long"))
-    wanted = cut_lineage(members.groupBy("content").agg(F.max(F.col("key").isNotNull()).alias("linked")))
-    if wanted.count() <= MAX_BROADCAST_CONTENTS:
-        wanted = F.broadcast(wanted)
+    # A few other paragraphs come through as well; they have no second copy and fall out with their cluster of one.
+    wanted, linked = HashBits(members.select("content")), HashBits(members.where("key is not null").select("content"))
     numbered = docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), text)
     around = "struct<hashes: array<int>, reached: array<int>>"
     schema = f"row long, number long, begin long, end long, word long, words long, content long, shingles array<long>, before {around}, after {around}"
-    places = numbered.mapInArrow(_places, f"id {docs.schema[id_col].dataType.simpleString()}, {schema}").join(wanted, "content")
-    places = cut_lineage(places.withColumn("shingles", F.when(F.col("linked"), F.col("shingles"))).drop("linked"))
+    id_type = docs.schema[id_col].dataType.simpleString()
+    places = cut_lineage(numbered.mapInArrow(lambda b: _places(b, wanted, linked), f"id {id_type}, {schema}"))
 
     sets = places.where("shingles is not null").groupBy("content").agg(F.array_distinct(F.first("shingles")).alias("shingles"))
     blocks = members.where("key is not null")

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from pluvio.llm import passages
+from pluvio.llm.hash_bits import HashBits
 from pluvio.llm.passages import LEAST_REACH, repeated_passages
 
 WORDS = [f"word{i}" for i in range(5000)]
@@ -89,3 +92,28 @@ def test_a_text_longer_than_a_block_without_line_breaks(spark, monkeypatch):
     rows = [(1, f"{long} {passage} {' '.join(rng.choices(WORDS, k=50))}"), (2, passage)]
     found = {r.doc_id: r for r in repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert rows[0][1][found[1].begin : found[1].end] == passage == rows[1][1][found[2].begin : found[2].end]
+
+
+def test_many_passages_take_the_same_way_as_few(spark, monkeypatch):
+    rng = random.Random(8)
+    rows = []
+    for i in range(80):
+        passage = " ".join(rng.choices(WORDS, k=40))
+        rows += [(2 * i + k, f"{' '.join(rng.choices(WORDS, k=30))} {passage} {' '.join(rng.choices(WORDS, k=30))}") for k in (0, 1)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    few = repeated_passages(docs).collect()
+    monkeypatch.setattr(passages, "MAX_BROADCAST_ENDS", 0)
+    assert few and sorted(repeated_passages(docs).collect()) == sorted(few)
+
+
+def test_only_paragraphs_that_may_repeat_are_kept(spark):
+    rng = random.Random(9)
+    texts = pa.array(["\n" + ". ".join(" ".join(rng.choices(WORDS, k=12)) for _ in range(40)) for _ in range(50)])
+    contents = np.concatenate([p.content for p in passages.Splitter().split(texts)])
+    some = spark.createDataFrame([(int(c),) for c in contents[::100].view(np.int64)], "content long")
+    bits, none = HashBits(some), HashBits(some.limit(0))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(50)), pa.array(range(50)), texts], names=["id", "row", "text"])
+    kept = pa.Table.from_batches(passages._places(iter([batch]), bits, none))
+    assert set(contents[::100].view(np.int64)) <= set(kept["content"].to_pylist())
+    assert kept.num_rows < len(contents) / 5
+    assert kept["shingles"].null_count == kept.num_rows
