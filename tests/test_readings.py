@@ -130,3 +130,9 @@ def test_hads_readings_are_sorted_once(spark):
 def test_mesonet_readings_are_sorted_once(spark):
     rows = spark.createDataFrame([], "source_id string, obs_time timestamp, received_at timestamp, value double")
     assert sorts_within_days(R.mesonet_days_from_usable(rows)) == 1
+
+
+def test_copies_are_removed_without_a_sort_of_their_own(spark):
+    rows = spark.createDataFrame([], "source_id string, obs_time timestamp, received_at timestamp, value double")
+    plan = R.mesonet_days_from_usable(rows)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Sort \[[^\]]*obs_time", plan)) == 1
