@@ -196,3 +196,30 @@ def test_saved_forests_load_and_score_the_same(spark, tmp_path):
         own = model.transform(labelled.where((F.col("region") == r.region) & (F.col("value_class") == r.value_class)))
         want = {r.skn: r.p for r in own.select("skn", F.element_at(vector_to_array("prob"), 2).alias("p")).collect()}
         assert len(want) > 5 and {skn: got[skn] for skn in want} == pytest.approx(want)
+
+
+def test_forests_are_trained_side_by_side(spark, monkeypatch):
+    """The first fit ends only once a second one has begun, and each row still gets the forest of its own group."""
+    import threading
+
+    from pluvio.operators import classifier as CL
+
+    # Made-up features: bad rows have the larger values in region BB and the smaller ones in AA.
+    rows = [(f"S{i}", DAY, "AA" if i % 2 else "BB", "positive", i % 4 < 2, *[float((i % 4 < 2) != i % 2)] * len(CL.feature_columns())) for i in range(60)]
+    schema = "skn string, obs_date date, region string, value_class string, is_bad boolean, " + ", ".join(f"{c} double" for c in CL.feature_columns())
+    labelled = spark.createDataFrame(rows, schema)
+    both, pipeline = threading.Barrier(2), CL._pipeline
+
+    class Meeting:
+        def __init__(self, *args):
+            self.own = pipeline(*args)
+
+        def fit(self, data):
+            both.wait(timeout=60)
+            return self.own.fit(data)
+
+    monkeypatch.setattr(CL, "_pipeline", Meeting)
+    got = CL.out_of_fold(labelled, n_folds=2, trees=3, depth=2).collect()
+    assert {r.skn for r in got} == {r[0] for r in rows} and len(got) == len(rows)
+    assert all((r.p_bad > 0.5) == r.is_bad for r in got)
+    assert CL.fit_forests(labelled, trees=3, depth=2).count() == 2
